@@ -121,14 +121,20 @@ def classify_basket_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     with duplicate_keys_allowed(spark):
-        parsed = _once(lines, sale_date=file_sale_date("source_file"), _w=_wrapped(value, 0))
         # A line holding ",0]" (with optional blanks or a minus) could close
         # the wrapper early and fake the sentinel; a second parse with
-        # another sentinel settles those lines only.
+        # another sentinel, made for those lines only, settles it.
         ambiguous = value.rlike(f",{_JSON_WS}-?0{_JSON_WS}\\]")
-        single = _closes_at_sentinel(F.col("_w"), 0) & F.when(
-            ambiguous, _closes_at_sentinel(_wrapped(value, 1), 1)
-        ).otherwise(F.lit(True))
+        parsed = _once(
+            lines,
+            sale_date=file_sale_date("source_file"),
+            _w=_wrapped(value, 0),
+            _ambiguous=ambiguous,
+        )
+        parsed = _once(parsed, _w1=F.when(F.col("_ambiguous"), _wrapped(value, 1)))
+        single = _closes_at_sentinel(F.col("_w"), 0) & (
+            ~F.col("_ambiguous") | _closes_at_sentinel(F.col("_w1"), 1)
+        )
         doc = F.variant_get(F.col("_w"), "$[0]", "variant")
         # "id" wins whenever the key is present, even with a null or a
         # string; "Id" is read only when "id" is absent.

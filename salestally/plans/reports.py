@@ -330,6 +330,30 @@ def sales_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.sales_anomalies(points.item_day_totals(_live(spark, tables_dir)))
 
 
+def item_demand_forecast(
+    spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, horizon: int = 14
+) -> DataFrame:
+    """Forecast each item's daily units for ``horizon`` days from ``as_of``'s UTC day on.
+
+    History is the live points of the complete UTC days before that day;
+    later points are not used.
+    """
+    from datetime import timedelta
+
+    from salestally.operators.forecast import demand_forecast
+
+    last_day = as_of.astimezone(timezone.utc).date() - timedelta(days=1)
+    daily = points.item_day_totals(_live(spark, tables_dir)).where(F.col("day") <= F.lit(last_day))
+    return demand_forecast(daily, tables.item_catalog(spark, tables_dir), last_day, horizon)
+
+
+def item_clusters_by_weekly_profile(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Group items whose share of units per weekday looks alike (k-means over 7-day profiles)."""
+    from salestally.operators.profiles import cluster_profiles, weekly_profiles
+
+    return cluster_profiles(weekly_profiles(points.item_day_totals(_live(spark, tables_dir))), k)
+
+
 def load_vs_store_diff(
     spark: SparkSession,
     tables_dir: str,
