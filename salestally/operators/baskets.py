@@ -17,9 +17,22 @@ from salestally.functions.time import utc_midnight
 LIVE_MEASUREMENT = "sales_api"
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer splits than cores.
+
+    Parquet splits at row-group boundaries, so one file written as a single
+    large row group is read by one task and its JSON parsed on one core.
+    A large input has far more splits than cores and is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def classify(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Every line with ``sale_date``, ``customer_id``, ``products`` and ``reason``."""
-    return classify_basket_lines(spark, lines)
+    return classify_basket_lines(spark, spread_lines(lines))
 
 
 def accepted(classified: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def frequent_itemsets(transactions: DataFrame, min_share: float = 0.005) -> Data
     from pyspark.ml.fpm import FPGrowth
 
     sets = basket_sets(transactions).where(F.size("items") > 0)
-    model = FPGrowth(itemsCol="items", minSupport=min_share, minConfidence=1.0).fit(sets)
+    partitions = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model = FPGrowth(itemsCol="items", minSupport=min_share, minConfidence=1.0, numPartitions=partitions).fit(sets)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"),
         F.size("items").cast("int").alias("size"),

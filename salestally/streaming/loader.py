@@ -81,7 +81,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path
         .groupBy("sale_date", "item_id")
         .agg(F.sum("quantity").cast("bigint").alias("quantity"))
     )
-    store.merge_into_store(spark, store_path, baskets.to_points(totals))
+    store.merge_into_store(
+        spark, store_path, baskets.to_points(totals), [(baskets.LIVE_MEASUREMENT, d) for d in touched]
+    )
 
 
 def start_stream_load(
