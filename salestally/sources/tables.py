@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +40,41 @@ def request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "request_log")
 
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """List folders with at most one listing task per core while a table is opened.
+
+    Spark lists a partitioned table when it is read, in a job with one task
+    per folder up to ``spark.sql.sources.parallelPartitionDiscovery.parallelism``
+    (10,000 unless set). A store partitioned by day has a folder per
+    measurement and day, and starting a task per folder costs far more than
+    listing it; one task per core lists them all in a single wave.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(_LISTING_PARALLELISM, None)
+    current = int(previous) if previous else 10_000
+    if current <= cores:
+        yield
+        return
+    spark.conf.set(_LISTING_PARALLELISM, str(cores))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_LISTING_PARALLELISM)
+        else:
+            spark.conf.set(_LISTING_PARALLELISM, previous)
+
+
+def read_folders(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Read a (partitioned) Parquet folder with a fixed schema; see :func:`listing_per_core`."""
+    with listing_per_core(spark):
+        return spark.read.schema(schema).parquet(path)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

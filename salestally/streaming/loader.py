@@ -31,6 +31,7 @@ from salestally.operators import baskets
 from salestally.plans.loads import QUARANTINE_COLUMNS, path_exists
 from salestally.schemas import BASKET_LINES
 from salestally.sources import store
+from salestally.sources.tables import read_folders
 
 
 def _ledger_schema() -> str:
@@ -67,7 +68,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path
         batch.unpersist()
     if not path_exists(spark, f"{state_dir}/ledger"):
         return
-    ledger = spark.read.schema(_ledger_schema()).parquet(f"{state_dir}/ledger")
+    ledger = read_folders(spark, _ledger_schema(), f"{state_dir}/ledger")
     # The dates this batch touched, read from the ledger's partition folders;
     # at most one per calendar day.
     touched = [

@@ -29,6 +29,7 @@ from salestally.functions.parsing import client_key
 from salestally.functions.time import MICROS_PER_MINUTE
 from salestally.operators.requests import QUOTA_LIMIT
 from salestally.schemas import REQUEST_LOG
+from salestally.sources.tables import read_folders
 
 _UPDATES_SCHEMA = "client STRING, endpoint STRING, window_start TIMESTAMP, n_requests BIGINT, batch_id BIGINT"
 
@@ -86,7 +87,7 @@ def run_quota_stream(
 
 def current_quota_counts(spark: SparkSession, updates_path: str, limit: int = QUOTA_LIMIT) -> DataFrame:
     """The latest count per (client, endpoint, window_start) with the excess over ``limit``."""
-    updates = spark.read.schema(_UPDATES_SCHEMA).parquet(updates_path)
+    updates = read_folders(spark, _UPDATES_SCHEMA, updates_path)
     return (
         updates.groupBy("client", "endpoint", "window_start")
         .agg(F.max("n_requests").alias("n_requests"))
