@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestally.functions.parsing import classify_basket_lines, directory_name
+from salestally.functions.parsing import classify_basket_lines, directory_name, file_sale_date
 from salestally.functions.time import utc_midnight
 
 LIVE_MEASUREMENT = "sales_api"
@@ -116,6 +116,27 @@ def units_by_feed_and_day(transactions: DataFrame) -> DataFrame:
     )
 
 
+def landed_files(lines: DataFrame) -> DataFrame:
+    """One row per landed file: ``source_file, feed, sale_date, landed_at, n_lines``.
+
+    ``landed_at`` is the earliest landing time of the file's lines and
+    ``sale_date`` comes from its name (NULL for a bad name). Lines are
+    grouped by file first, so the name is parsed once per file rather than
+    once per line; the line count keeps the grouping from being dropped by
+    the optimizer when a caller only needs distinct files.
+    """
+    files = lines.groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n_lines")
+    )
+    return files.select(
+        "source_file",
+        directory_name("source_file").alias("feed"),
+        file_sale_date("source_file").alias("sale_date"),
+        "landed_at",
+        "n_lines",
+    )
+
+
 def load_file_report(classified: DataFrame) -> DataFrame:
     """Per landed file: its date, landing time, lines accepted and rejected, units."""
     ok = F.col("reason").isNull()

@@ -14,7 +14,6 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestally.functions.parsing import directory_name, file_sale_date
 from salestally.functions.time import utc_date, utc_midnight
 from salestally.operators import baskets, itemsets, points, requests, series, sketches
 from salestally.sources import tables
@@ -67,13 +66,8 @@ def load_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that landed on or after the second day after their sale date."""
-    files = (
-        tables.basket_lines(spark, tables_dir)
-        .groupBy("source_file")
-        .agg(F.min("landed_at").alias("landed_at"))
-        .withColumn("sale_date", file_sale_date("source_file"))
-        .where(F.col("sale_date").isNotNull())
-    )
+    files = baskets.landed_files(tables.basket_lines(spark, tables_dir))
+    # A bad name gives a NULL date and so a NULL deadline, which no file meets.
     deadline = utc_midnight(F.date_add("sale_date", 2))
     return files.where(F.col("landed_at") >= deadline).select(
         "source_file",
@@ -95,15 +89,15 @@ def missing_daily_files(
     per calendar day) and subtracted from the generated calendar, so no
     feed-by-calendar product is ever materialised.
     """
-    lines = tables.basket_lines(spark, tables_dir).select("source_file").distinct()
+    files = baskets.landed_files(tables.basket_lines(spark, tables_dir))
+    # Using the per-file line count keeps the grouping by file: were it a
+    # bare distinct, the optimizer would drop it under collect_set and parse
+    # the name of every line instead of every file.
+    in_range = (F.col("d") >= F.lit(first_day)) & (F.col("d") <= F.lit(last_day)) & (F.col("n_lines") > 0)
     delivered = (
-        lines.select(directory_name("source_file").alias("feed"), file_sale_date("source_file").alias("d"))
+        files.select("feed", F.col("sale_date").alias("d"), "n_lines")
         .groupBy("feed")
-        .agg(
-            F.collect_set(
-                F.when((F.col("d") >= F.lit(first_day)) & (F.col("d") <= F.lit(last_day)), F.col("d"))
-            ).alias("_have")
-        )
+        .agg(F.collect_set(F.when(in_range, F.col("d"))).alias("_have"))
     )
     calendar = F.sequence(F.lit(first_day), F.lit(last_day), F.expr("INTERVAL 1 DAY"))
     return delivered.select("feed", F.explode(F.array_except(calendar, F.col("_have"))).alias("sale_date"))

@@ -10,7 +10,7 @@ Each micro-batch runs as a ``foreachBatch`` and is idempotent under replay:
 1. rejected lines are written to the quarantine, in the batch's own
    partition (rewritten whole if the batch is replayed);
 2. the batch's units per (sale date, item) are written to a ledger
-   partitioned by (sale date, batch id), again rewritten whole on replay;
+   partitioned by batch id, again rewritten whole on replay;
 3. for the sale dates the batch touched, the ledger is summed over all
    batches so far and those totals replace the store's points by key.
 
@@ -54,13 +54,16 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path
         counts = baskets.daily_item_counts(baskets.accepted(classified)).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
         )
-        # Partitions are (sale_date, batch_id): a replay of this batch
-        # rewrites exactly the partitions it wrote before.
+        # One folder per batch, so a replay of this batch rewrites exactly
+        # what it wrote before. Files are range-partitioned and sorted on
+        # sale_date, so reading the ledger for some dates skips the rest
+        # through the Parquet statistics.
         (
-            store.by_partition_folders(counts, "sale_date")
+            counts.repartitionByRange("sale_date")
+            .sortWithinPartitions("sale_date", "item_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_date", "batch_id")
+            .partitionBy("batch_id")
             .parquet(f"{state_dir}/ledger")
         )
         classified.unpersist()
@@ -69,8 +72,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path
     if not path_exists(spark, f"{state_dir}/ledger"):
         return
     ledger = read_folders(spark, _ledger_schema(), f"{state_dir}/ledger")
-    # The dates this batch touched, read from the ledger's partition folders;
-    # at most one per calendar day.
+    # The dates this batch touched, from its own ledger folder; at most one
+    # per calendar day.
     touched = [
         r["sale_date"]
         for r in ledger.where(F.col("batch_id") == F.lit(batch_id)).select("sale_date").distinct().collect()
