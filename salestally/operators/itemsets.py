@@ -25,7 +25,10 @@ def item_pair_counts(transactions: DataFrame, min_baskets: int = 20) -> DataFram
     then generated inside each basket from its sorted array (element i with
     every later element), counted with map-side combining and filtered.
     """
-    sets = basket_sets(transactions)
+    # Both passes (item support, then pairs) read the basket sets; they are
+    # checkpointed to the shared folder once so the baskets are parsed once,
+    # and the basket ids stay fixed if a task is retried.
+    sets = basket_sets(transactions).withColumn("basket", F.monotonically_increasing_id()).checkpoint()
     item_support = (
         sets.select(F.explode("items").alias("item"))
         .groupBy("item")
@@ -35,30 +38,21 @@ def item_pair_counts(transactions: DataFrame, min_baskets: int = 20) -> DataFram
     )
     # Re-attach each basket to its frequent items with an equi-join on the
     # item, then gather them again; baskets get an id to regroup by.
-    exploded = sets.withColumn("basket", F.monotonically_increasing_id()).select(
-        "basket", F.explode("items").alias("item")
-    )
+    exploded = sets.select("basket", F.explode("items").alias("item"))
     frequent = (
         exploded.join(item_support, "item", "left_semi")
         .groupBy("basket")
         .agg(F.array_sort(F.collect_list("item")).alias("items"))
         .where(F.size("items") >= 2)
     )
-    pairs = frequent.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "items",
-                    lambda a, i: F.transform(
-                        F.slice("items", i + 2, F.size("items")),
-                        lambda b: F.struct(a.alias("item_a"), b.alias("item_b")),
-                    ),
-                )
-            )
-        ).alias("p")
+    # Pair each item with every later item of the sorted basket: two plain
+    # generators (the item at each position, then the items after it), so
+    # item_a < item_b and each unordered pair appears once per basket.
+    pairs = frequent.select("items", F.posexplode("items").alias("_pos", "item_a")).select(
+        "item_a", F.explode(F.slice("items", F.col("_pos") + 2, F.size("items"))).alias("item_b")
     )
     return (
-        pairs.groupBy(F.col("p.item_a").alias("item_a"), F.col("p.item_b").alias("item_b"))
+        pairs.groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("n_baskets"))
         .where(F.col("n_baskets") >= min_baskets)
     )
@@ -74,7 +68,10 @@ def frequent_itemsets(transactions: DataFrame, min_share: float = 0.005) -> Data
     """
     from pyspark.ml.fpm import FPGrowth
 
-    sets = basket_sets(transactions).where(F.size("items") > 0)
+    # FP-growth passes over the baskets more than once (item counts, then
+    # the conditional trees); a checkpoint in the shared folder means the
+    # basket lines are parsed only once.
+    sets = basket_sets(transactions).where(F.size("items") > 0).checkpoint()
     partitions = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     model = FPGrowth(itemsCol="items", minSupport=min_share, minConfidence=1.0, numPartitions=partitions).fit(sets)
     return model.freqItemsets.select(
