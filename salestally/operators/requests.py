@@ -26,18 +26,47 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"]).withColumn("client", client_key("client"))
 
 
-def request_quota(requests: DataFrame, limit: int = QUOTA_LIMIT) -> DataFrame:
+def request_quota(requests: DataFrame, limit: int = QUOTA_LIMIT, salt_buckets: int = 64) -> DataFrame:
     """``allowed`` marks the first ``limit`` requests of each client, route and minute.
 
     Order within a minute is by ``ts`` then ``request_id``, so the result does
     not depend on the order rows were logged in.
+
+    A single window over each (client, route, minute) would sort a hot
+    group, such as a flood from one client, in one task. Instead:
+
+    1. requests are salted into ``salt_buckets`` hash buckets of their id,
+       and each bucket keeps its first ``limit`` requests of the group;
+    2. the group's ``limit``-th request overall is among those survivors
+       (at most ``limit x salt_buckets`` rows per group), so a window over
+       them finds the cut-off;
+    3. each request is compared with its group's cut-off through a join on
+       the group key, which adaptive execution splits when a group is
+       skewed. Groups with no cut-off have at most ``limit`` requests.
     """
-    w = Window.partitionBy("client", "endpoint", "minute").orderBy("ts", "request_id")
-    return (
-        requests.withColumn("minute", utc_minute_start("ts"))
-        .withColumn("_position", F.row_number().over(w))
-        .select("request_id", (F.col("_position") <= limit).alias("allowed"))
-    )
+    group = ["client", "endpoint", "minute"]
+    keyed = requests.select("request_id", "client", "endpoint", "ts", utc_minute_start("ts").alias("minute"))
+    in_bucket = Window.partitionBy(*group, "_bucket").orderBy("ts", "request_id")
+    survivors = (
+        keyed.withColumn("_bucket", F.pmod(F.xxhash64("request_id"), F.lit(salt_buckets)))
+        .withColumn("_rank", F.row_number().over(in_bucket))
+        .where(F.col("_rank") <= limit)
+    )
+    in_group = Window.partitionBy(*group).orderBy("ts", "request_id")
+    cutoffs = (
+        survivors.withColumn("_position", F.row_number().over(in_group))
+        .where(F.col("_position") == limit)
+        .select(*[F.col(c).alias(f"_cut_{c}") for c in group], F.col("ts").alias("_cut_ts"), F.col("request_id").alias("_cut_id"))
+    )
+    same_group = F.col("client").eqNullSafe(F.col("_cut_client"))
+    for c in group[1:]:
+        same_group = same_group & (F.col(c) == F.col(f"_cut_{c}"))
+    within = (
+        F.col("_cut_ts").isNull()
+        | (F.col("ts") < F.col("_cut_ts"))
+        | ((F.col("ts") == F.col("_cut_ts")) & (F.col("request_id") <= F.col("_cut_id")))
+    )
+    return keyed.join(cutoffs, same_group, "left").select("request_id", within.alias("allowed"))
 
 
 def minute_counts(requests: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pytest
+
 from helpers import utc
 from salestally.operators import requests
 
@@ -41,11 +43,25 @@ def test_quota_marks_the_sixty_first_request(spark):
     assert [i for i, ok in got.items() if not ok] == [60]
 
 
-def test_quota_and_throttling_match_plain_python(spark):
+@pytest.mark.parametrize("salt_buckets", [1, 4, 64])
+def test_quota_breaks_ties_at_one_instant_by_request_id(spark, salt_buckets):
+    # Seventy requests at the same instant, logged in shuffled order, plus a NULL client.
+    ids = list(range(100, 170))
+    random.Random(3).shuffle(ids)
+    at = utc(2024, 1, 1, 10, 0, 30)
+    rows = [(i, at, "5.6.7.8", "item", "/item/1", at) for i in ids] + [(7, at, None, "item", "/item/1", at)]
+    log = spark.createDataFrame(rows, LOG)
+    got = {r["request_id"]: r["allowed"] for r in requests.request_quota(requests.distinct_requests(log), salt_buckets=salt_buckets).collect()}
+    assert sorted(i for i, ok in got.items() if not ok) == list(range(160, 170))
+    assert got[7] is True
+
+
+@pytest.mark.parametrize("salt_buckets", [1, 2, 64])
+def test_quota_and_throttling_match_plain_python(spark, salt_buckets):
     rows = made_up_log(spark, 900)
     log = spark.createDataFrame(rows, LOG)
     reqs = requests.distinct_requests(log)
-    got = {r["request_id"]: r["allowed"] for r in requests.request_quota(reqs, limit=3).collect()}
+    got = {r["request_id"]: r["allowed"] for r in requests.request_quota(reqs, limit=3, salt_buckets=salt_buckets).collect()}
     unique = {r[0]: r for r in rows}
     groups = defaultdict(list)
     for r in unique.values():
