@@ -158,3 +158,43 @@ def load_file_report(classified: DataFrame) -> DataFrame:
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_units"),
         )
     )
+
+
+def repeat_customers_by_month(transactions: DataFrame) -> DataFrame:
+    """Per sale month: customers, customers buying on two or more dates, and their units.
+
+    Units are first summed per (month, customer, date) and then per
+    (month, customer), both with map-side combining, so a customer with a
+    large share of all baskets never reaches one task as raw baskets.
+    Baskets without a customer id count in ``units`` only.
+    """
+    month = F.trunc("sale_date", "month")
+    per_day = transactions.groupBy(month.alias("month"), "customer_id", "sale_date").agg(
+        F.sum(F.size("products")).cast("bigint").alias("units")
+    )
+    per_customer = per_day.groupBy("month", "customer_id").agg(
+        F.count(F.lit(1)).alias("n_days"), F.sum("units").alias("units")
+    )
+    repeat = F.col("customer_id").isNotNull() & (F.col("n_days") >= 2)
+    return (
+        per_customer.groupBy("month")
+        .agg(
+            F.count("customer_id").alias("n_customers"),
+            F.count(F.when(repeat, F.lit(1))).alias("n_repeat_customers"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.coalesce(F.sum(F.when(repeat, F.col("units"))), F.lit(0)).cast("bigint").alias("repeat_units"),
+        )
+        .withColumn(
+            "repeat_share",
+            F.when(F.col("units") > 0, F.col("repeat_units").cast("double") / F.col("units")),
+        )
+    )
+
+
+def units_by_feed_and_item(transactions: DataFrame) -> DataFrame:
+    """Units per delivering feed (the file's folder) and item."""
+    return (
+        transactions.select(directory_name("source_file").alias("feed"), F.explode("products").alias("item_id"))
+        .groupBy("feed", "item_id")
+        .agg(F.count(F.lit(1)).alias("quantity"))
+    )

@@ -327,3 +327,30 @@ def quantity_at_request_time(lookups: DataFrame, live: DataFrame, days: int = 30
         .agg(F.sum("quantity").cast("bigint").alias("quantity"))
         .select("lookup_id", "item_id", "requested_at", "quantity", F.col("quantity").isNotNull().alias("found"))
     )
+
+
+def store_freshness(points: DataFrame, as_of: datetime) -> DataFrame:
+    """Per measurement: stored points, the latest point time and whole UTC days from it to ``as_of``.
+
+    Every stored row counts, whatever its tag. A loader that stopped shows
+    as a growing ``days_since_last``; a negative value means points dated
+    after ``as_of``.
+    """
+    as_of_day = utc_date(instant_lit(as_of))
+    return (
+        points.groupBy("measurement")
+        .agg(F.count(F.lit(1)).alias("n_points"), F.max("time").alias("last_time"))
+        .withColumn("days_since_last", F.datediff(as_of_day, utc_date("last_time")).cast("int"))
+    )
+
+
+def lookup_hit_rate_by_day(answers: DataFrame) -> DataFrame:
+    """Per UTC day of the request: lookups, lookups answered (``found``) and their share."""
+    return (
+        answers.groupBy(utc_date("requested_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_lookups"),
+            F.count(F.when(F.col("found"), F.lit(1))).alias("n_found"),
+        )
+        .withColumn("hit_rate", F.col("n_found").cast("double") / F.col("n_lookups"))
+    )

@@ -435,6 +435,55 @@ LOAD_SINGLE_FILE = BASKET_LINES_CLASSIFIED.replace(
     1,
 ) + LOAD_DAILY_SALES[len(BASKET_LINES_CLASSIFIED):]
 
+STORE_FRESHNESS = """
+SELECT measurement, CAST(count(*) AS BIGINT) AS n_points, max(time) AS last_time,
+       CAST(date_diff('day', CAST(max(time) AT TIME ZONE 'UTC' AS DATE), DATE '2024-12-24') AS INTEGER) AS days_since_last
+FROM stored_points GROUP BY 1
+"""
+
+REPEAT_CUSTOMERS_BY_MONTH = BASKET_LINES_CLASSIFIED + """
+, per_day AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, customer_id, sale_date,
+         sum(len(products)) AS units
+  FROM accepted GROUP BY 1, 2, 3
+), per_customer AS (
+  SELECT month, customer_id, count(*) AS n_days, sum(units) AS units,
+         customer_id IS NOT NULL AND count(*) >= 2 AS is_repeat
+  FROM per_day GROUP BY 1, 2
+)
+SELECT month, CAST(count(customer_id) AS BIGINT) AS n_customers,
+       CAST(count(*) FILTER (WHERE is_repeat) AS BIGINT) AS n_repeat_customers,
+       CAST(sum(units) AS BIGINT) AS units,
+       CAST(coalesce(sum(units) FILTER (WHERE is_repeat), 0) AS BIGINT) AS repeat_units,
+       CASE WHEN sum(units) > 0 THEN coalesce(sum(units) FILTER (WHERE is_repeat), 0) / sum(units) END AS repeat_share
+FROM per_customer GROUP BY 1
+"""
+
+ITEM_TYPE_MIX_BY_FEED = BASKET_LINES_CLASSIFIED + """
+, catalog_types AS (
+  SELECT item_id, CASE WHEN lower(regexp_replace(item_type, '^\\s+|\\s+$', '', 'g')) <> ''
+                       THEN lower(regexp_replace(item_type, '^\\s+|\\s+$', '', 'g')) END AS item_type
+  FROM item_catalog
+), feed_units AS (
+  SELECT regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS feed, unnest(products) AS item_id FROM accepted
+)
+SELECT f.feed, c.item_type, CAST(count(*) AS BIGINT) AS quantity
+FROM feed_units f LEFT JOIN catalog_types c USING (item_id) GROUP BY 1, 2
+"""
+
+LOOKUP_HIT_RATE_BY_DAY = LIVE_POINTS + """
+, answers AS (
+  SELECT l.lookup_id, l.requested_at, sum(p.quantity) IS NOT NULL AS found
+  FROM item_lookups l LEFT JOIN live p
+    ON p.item_id = l.item_id AND p.time >= l.requested_at - INTERVAL 30 DAY AND p.time <= l.requested_at
+  GROUP BY 1, 2
+)
+SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_lookups,
+       CAST(count(*) FILTER (WHERE found) AS BIGINT) AS n_found,
+       count(*) FILTER (WHERE found) / count(*) AS hit_rate
+FROM answers GROUP BY 1
+"""
+
 BY_NAME = {
     "extract_transactions": EXTRACT_TRANSACTIONS,
     "reject_transactions": REJECT_TRANSACTIONS,
@@ -492,4 +541,8 @@ BY_NAME = {
     "load_daily_sales_stream": LOAD_DAILY_SALES,
     "backfill_daily_sales": LOAD_DAILY_SALES,
     "load_single_file": LOAD_SINGLE_FILE,
+    "store_freshness": STORE_FRESHNESS,
+    "repeat_customers_by_month": REPEAT_CUSTOMERS_BY_MONTH,
+    "item_type_mix_by_feed": ITEM_TYPE_MIX_BY_FEED,
+    "lookup_hit_rate_by_day": LOOKUP_HIT_RATE_BY_DAY,
 }

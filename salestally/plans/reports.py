@@ -126,6 +126,18 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str, min_share: float = 0
     return itemsets.frequent_itemsets(_transactions(spark, tables_dir), min_share)
 
 
+def repeat_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale month: customers, repeat customers (two or more sale dates) and their share of units."""
+    return baskets.repeat_customers_by_month(_transactions(spark, tables_dir))
+
+
+def item_type_mix_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per delivering feed and product type; items are counted per feed before the catalog join."""
+    per_item = baskets.units_by_feed_and_item(_transactions(spark, tables_dir))
+    typed = points.typed_totals(per_item, tables.item_catalog(spark, tables_dir))
+    return typed.groupBy("feed", "item_type").agg(F.sum("quantity").cast("bigint").alias("quantity"))
+
+
 def approx_distinct_customers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_distinct_customers_per_day(_transactions(spark, tables_dir))
 
@@ -152,6 +164,11 @@ def count_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _count(tables.stored_points(spark, tables_dir))
 
 
+def store_freshness(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per measurement: stored points, the latest point and the days since it, to spot a stalled loader."""
+    return points.store_freshness(tables.stored_points(spark, tables_dir), as_of)
+
+
 def invalid_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return points.invalid_points(tables.stored_points(spark, tables_dir))
 
@@ -227,6 +244,11 @@ def item_lookup_at_request_time(spark: SparkSession, tables_dir: str, days: int
     return points.quantity_at_request_time(tables.item_lookups(spark, tables_dir), _live(spark, tables_dir), days)
 
 
+def lookup_hit_rate_by_day(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Per day, the share of item lookups that found units in the 30 days before the request."""
+    return points.lookup_hit_rate_by_day(item_lookup_at_request_time(spark, tables_dir, days))
+
+
 def _type_totals(spark: SparkSession, tables_dir: str, totals: DataFrame) -> DataFrame:
     return points.quantity_by_item_type(totals, tables.item_catalog(spark, tables_dir))
 

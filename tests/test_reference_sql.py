@@ -21,7 +21,10 @@ def test_report_matches_reference_sql(spark, sf001, name):
     assert spark_rows(got) == expected
 
 
-@pytest.mark.parametrize("name", ["extract_transactions", "reject_transactions", "load_file_report", "invalid_points", "client_sessions"])
+@pytest.mark.parametrize(
+    "name",
+    ["extract_transactions", "reject_transactions", "load_file_report", "invalid_points", "client_sessions", "store_freshness", "repeat_customers_by_month", "item_type_mix_by_feed", "lookup_hit_rate_by_day"],
+)
 def test_odd_rows_match_reference_sql(spark, data_root, name):
     odd = f"{data_root}/odd"
     got = _job(name)(spark, odd)
