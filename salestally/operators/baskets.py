@@ -198,3 +198,23 @@ def units_by_feed_and_item(transactions: DataFrame) -> DataFrame:
         .groupBy("feed", "item_id")
         .agg(F.count(F.lit(1)).alias("quantity"))
     )
+
+
+def late_units_by_day(classified: DataFrame) -> DataFrame:
+    """Per sale date: accepted units, the units that came in late files, and their share.
+
+    A line is late when its file landed on or after the second day after
+    the sale date, 00:00 UTC: those units change a day's figures after it
+    was first reported.
+    """
+    late = F.col("landed_at") >= utc_midnight(F.date_add("sale_date", 2))
+    n = F.size("products").cast("bigint")
+    return (
+        classified.where(F.col("reason").isNull())
+        .groupBy("sale_date")
+        .agg(
+            F.sum(n).cast("bigint").alias("units"),
+            F.coalesce(F.sum(F.when(late, n)), F.lit(0)).cast("bigint").alias("late_units"),
+        )
+        .withColumn("late_share", F.when(F.col("units") > 0, F.col("late_units").cast("double") / F.col("units")))
+    )

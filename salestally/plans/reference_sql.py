@@ -484,6 +484,18 @@ SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BI
 FROM answers GROUP BY 1
 """
 
+LATE_UNITS_BY_DAY = BASKET_LINES_CLASSIFIED + """
+, late AS (
+  SELECT sale_date, len(products) AS n,
+         landed_at >= CAST(sale_date + 2 AS TIMESTAMP) AT TIME ZONE 'UTC' AS is_late
+  FROM classified WHERE reason IS NULL
+)
+SELECT sale_date, CAST(sum(n) AS BIGINT) AS units,
+       CAST(coalesce(sum(n) FILTER (WHERE is_late), 0) AS BIGINT) AS late_units,
+       CASE WHEN sum(n) > 0 THEN coalesce(sum(n) FILTER (WHERE is_late), 0) / sum(n) END AS late_share
+FROM late GROUP BY 1
+"""
+
 BY_NAME = {
     "extract_transactions": EXTRACT_TRANSACTIONS,
     "reject_transactions": REJECT_TRANSACTIONS,
@@ -545,4 +557,5 @@ BY_NAME = {
     "repeat_customers_by_month": REPEAT_CUSTOMERS_BY_MONTH,
     "item_type_mix_by_feed": ITEM_TYPE_MIX_BY_FEED,
     "lookup_hit_rate_by_day": LOOKUP_HIT_RATE_BY_DAY,
+    "late_units_by_day": LATE_UNITS_BY_DAY,
 }

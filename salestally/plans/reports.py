@@ -77,6 +77,11 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_units_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale date, the accepted units and the part of them that arrived in late files."""
+    return baskets.late_units_by_day(_classified(spark, tables_dir))
+
+
 def missing_daily_files(
     spark: SparkSession,
     tables_dir: str,
