@@ -7,10 +7,11 @@ the checkpoint, so a stopped job resumes where it left off.
 
 Each micro-batch runs as a ``foreachBatch`` and is idempotent under replay:
 
-1. rejected lines are written to the quarantine, in the batch's own
-   partition (rewritten whole if the batch is replayed);
-2. the batch's units per (sale date, item) are written to a ledger
-   partitioned by batch id, again rewritten whole on replay;
+1. rejected lines are appended to the quarantine, in the batch's own
+   partition and tagged with the attempt;
+2. the batch's units per (sale date, item) are appended to a ledger
+   partitioned by batch id; a replay appends identical counts, and readers
+   keep one copy per batch;
 3. for the sale dates the batch touched, the ledger is summed over all
    batches so far and those totals replace the store's points by key.
 
@@ -23,6 +24,8 @@ whole table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,30 +42,37 @@ def _ledger_schema() -> str:
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path: str, state_dir: str) -> None:
-    """Apply one micro-batch of landed lines to the store (safe to replay)."""
+    """Apply one micro-batch of landed lines to the store (safe to replay).
+
+    The quarantine and the ledger are only ever appended to. A replayed
+    batch appends the same rows again under a new attempt id, and readers
+    take one copy per batch, so nothing written earlier is deleted.
+    """
+    attempt = uuid.uuid4().hex
     batch = batch.persist()
     try:
         classified = baskets.classify(spark, batch).persist()
         (
             baskets.rejected(classified)
-            .select(*QUARANTINE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .select(
+                *QUARANTINE_COLUMNS,
+                F.lit(attempt).alias("attempt"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+            .write.mode("append")
             .partitionBy("batch_id")
             .parquet(f"{state_dir}/quarantine")
         )
         counts = baskets.daily_item_counts(baskets.accepted(classified)).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
         )
-        # One folder per batch, so a replay of this batch rewrites exactly
-        # what it wrote before. Files are range-partitioned and sorted on
+        # One folder per batch. Files are range-partitioned and sorted on
         # sale_date, so reading the ledger for some dates skips the rest
         # through the Parquet statistics.
         (
             counts.repartitionByRange("sale_date")
             .sortWithinPartitions("sale_date", "item_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy("batch_id")
             .parquet(f"{state_dir}/ledger")
         )
@@ -71,7 +81,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path
         batch.unpersist()
     if not path_exists(spark, f"{state_dir}/ledger"):
         return
-    ledger = read_folders(spark, _ledger_schema(), f"{state_dir}/ledger")
+    ledger = ledger_counts(spark, state_dir)
     # The dates this batch touched, from its own ledger folder; at most one
     # per calendar day.
     touched = [
@@ -90,6 +100,25 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path
     )
 
 
+def ledger_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Units per (batch, sale date, item), one copy per batch however often it was replayed.
+
+    A replay reads the same files as the first attempt (the checkpoint pins
+    each batch's files), so its counts are identical and any copy will do.
+    """
+    ledger = read_folders(spark, _ledger_schema(), f"{state_dir}/ledger")
+    return ledger.groupBy("batch_id", "sale_date", "item_id").agg(F.max("quantity").alias("quantity"))
+
+
+def stream_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The rejected lines of every processed batch, from one attempt per batch."""
+    rows = read_folders(
+        spark, "source_file STRING, value STRING, reason STRING, attempt STRING, batch_id BIGINT", f"{state_dir}/quarantine"
+    )
+    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["batch_id", "attempt"], "left_semi").select(*QUARANTINE_COLUMNS, "batch_id")
+
+
 def start_stream_load(
     spark: SparkSession,
     landing_path: str,

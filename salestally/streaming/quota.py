@@ -12,9 +12,10 @@ distinct requests and the excess over the quota.
   lateness test is still ahead of the watermark; the watermark only lets
   Spark drop state for minutes that can no longer change.
 * ``dropDuplicatesWithinWatermark`` counts a request shipped twice once.
-* Counts are emitted in update mode through ``foreachBatch`` into a table
-  of updates, one partition per micro-batch (rewritten whole on replay);
-  a key's current count is the largest one emitted for it.
+* Counts are emitted in update mode through ``foreachBatch`` and appended
+  to a table of updates, one partition per micro-batch; a key's current
+  count is the largest one emitted for it, so a replayed batch that
+  appends its counts again changes nothing.
 
 Progress, the deduplication state and the window counts live in the
 checkpoint, so a stopped job resumes without counting anything twice.
@@ -55,8 +56,7 @@ def _write_updates(batch: DataFrame, batch_id: int, updates_path: str) -> None:
             "n_requests",
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("batch_id")
         .parquet(updates_path)
     )

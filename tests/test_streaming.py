@@ -64,7 +64,7 @@ def test_stream_load_equals_batch_load_after_a_crash(spark, scratch, monkeypatch
     loader.run_stream_load(spark, landing, path, state, ckpt)
 
     assert spark_rows(store.read_store(spark, path)) == batch_result(spark, scratch)
-    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{state}/quarantine").collect())
+    reasons = sorted(r["reason"] for r in loader.stream_quarantine(spark, state).collect())
     assert reasons == ["bad_file_date", "malformed_json"]
 
 
