@@ -1,9 +1,11 @@
 """Approximate aggregates with fixed memory per group.
 
 * Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``),
-  merged across partitions. With ``lg_config_k = 16`` the relative standard
-  error is about 0.4 %, and small groups stay in the sketch's exact
-  coupon-list mode, so a day with a hundred customers is counted exactly.
+  merged across partitions. With ``lg_config_k = 14`` the relative standard
+  error is about 0.8 %, so a 5 % error is six standard errors away, and a
+  full sketch is 16 KB per group and task. Small groups stay in the
+  sketch's exact coupon-list mode, so a day with a hundred customers is
+  counted exactly.
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary per
   partition, merged), whose rank error is ``1 / accuracy``.
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HLL_LG_CONFIG_K = 16
+HLL_LG_CONFIG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
@@ -55,7 +57,9 @@ def heavy_items(units: DataFrame, min_share: float = 0.01) -> DataFrame:
     satisfies any error bound. The grand total is a one-row aggregate joined
     back as a broadcast.
     """
-    per_item = units.groupBy("item_id").agg(F.count(F.lit(1)).alias("est"))
+    # Checkpointed (one row per item) so the grand total and the filter read
+    # the same counts without computing the units twice.
+    per_item = units.groupBy("item_id").agg(F.count(F.lit(1)).alias("est")).checkpoint()
     total = per_item.agg(F.sum("est").alias("_u")).withColumn("_one", F.lit(1))
     return (
         per_item.withColumn("_one", F.lit(1))
