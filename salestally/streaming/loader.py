@@ -34,6 +34,7 @@ from salestally.operators import baskets
 from salestally.plans.loads import QUARANTINE_COLUMNS, path_exists
 from salestally.schemas import BASKET_LINES
 from salestally.sources import store
+from salestally.sources.files import stream_basket_files
 from salestally.sources.tables import read_folders
 
 
@@ -127,18 +128,26 @@ def start_stream_load(
     checkpoint_path: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    landing_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the incremental load; the store at ``store_path`` must exist.
 
     ``available_now`` processes everything that has landed, in batches of
     ``files_per_batch`` files, and stops; otherwise the query keeps running
-    and polls for new files.
+    and polls for new files. ``landing_format`` is ``"parquet"`` for landed
+    lines already in the lines shape, or ``"text"`` for the raw JSON-lines
+    basket files themselves.
     """
-    source = (
-        spark.readStream.schema(BASKET_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_path)
-    )
+    if landing_format == "text":
+        source = stream_basket_files(spark, landing_path, files_per_batch)
+    elif landing_format == "parquet":
+        source = (
+            spark.readStream.schema(BASKET_LINES)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(landing_path)
+        )
+    else:
+        raise ValueError(f"landing_format must be 'parquet' or 'text', not {landing_format!r}")
     writer = (
         source.writeStream.foreachBatch(
             lambda df, batch_id: apply_batch(df.sparkSession, df, batch_id, store_path, state_dir)
@@ -159,9 +168,12 @@ def run_stream_load(
     state_dir: str,
     checkpoint_path: str,
     files_per_batch: int = 1,
+    landing_format: str = "parquet",
 ) -> None:
     """Process every landed file not yet seen, then stop."""
-    query = start_stream_load(spark, landing_path, store_path, state_dir, checkpoint_path, files_per_batch)
+    query = start_stream_load(
+        spark, landing_path, store_path, state_dir, checkpoint_path, files_per_batch, landing_format=landing_format
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
