@@ -164,66 +164,42 @@ def lookup_demand(lookups: DataFrame) -> DataFrame:
     )
 
 
-def client_sessions(requests: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+def client_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per client: a new one starts after more than ``gap_minutes`` of silence.
 
-    Ordering all of a client's requests in one task would put a chatty
-    client (a monitor sending a tenth of the traffic) on a single core. The
-    work is instead split by (client, time bucket):
-
-    1. Per bucket, the last request time; a window over these small rows
-       gives each bucket the time of the client's previous request before it.
-    2. Inside each bucket, ``lag`` gives each request's predecessor (or the
-       previous bucket's last request); a gap larger than the limit starts a
-       session, and a running maximum gives the latest start so far.
-    3. Buckets without a start inherit the latest start of earlier buckets,
-       again from a window over per-bucket rows.
-    4. Requests are grouped by (client, session start) with partial
-       aggregation, so even a day-long session is combined map-side.
+    Requests are bucketed per client into windows exactly ``gap_minutes``
+    wide. Two requests in one bucket are less than the gap apart, so a
+    session can only start at a bucket's first request, and only when the
+    client's previous request (the last one of an earlier bucket) is more
+    than the gap before it. The job therefore needs, per (client, bucket),
+    just the first and last request and a count, all combined map-side,
+    and then a window over each client's buckets, which is bounded by the
+    time the client was active rather than by how many requests it sent.
+    No request-level ordering happens, so a client sending a third of all
+    traffic never has its requests sorted in one task.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
-    bucket_size = bucket_minutes * MICROS_PER_MINUTE
-    rows = requests.where(F.col("client").isNotNull()).select(
-        "client",
-        "ts",
-        F.unix_micros("ts").alias("_t"),
-        F.floor(F.unix_micros("ts") / F.lit(bucket_size)).alias("_b"),
-    )
-    by_client = Window.partitionBy("client").orderBy("_b")
+    t = F.unix_micros("ts")
     buckets = (
-        rows.groupBy("client", "_b")
-        .agg(F.max("_t").alias("_last_t"))
-        .withColumn("_prev_t", F.lag("_last_t").over(by_client))
-        .select("client", "_b", "_prev_t")
-    )
-    in_bucket = Window.partitionBy("client", "_b").orderBy("_t")
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    marked = (
-        rows.join(buckets, ["client", "_b"])
-        .withColumn("_before", F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_t")))
-        .withColumn(
-            "_start_t",
-            F.when(F.col("_before").isNull() | (F.col("_t") - F.col("_before") > F.lit(gap)), F.col("_t")),
-        )
-        .withColumn("_open_t", F.max("_start_t").over(running))
-    )
-    carried = (
-        marked.groupBy("client", "_b")
-        .agg(F.max("_start_t").alias("_bucket_start"))
-        .withColumn(
-            "_carried",
-            F.max("_bucket_start").over(by_client.rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .select("client", "_b", "_carried")
-    )
-    return (
-        marked.join(carried, ["client", "_b"])
-        .withColumn("_session", F.coalesce(F.col("_open_t"), F.col("_carried")))
-        .groupBy("client", "_session")
+        requests.where(F.col("client").isNotNull())
+        .groupBy("client", F.floor(t / F.lit(gap)).alias("_bucket"))
         .agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.count(F.lit(1)).alias("n_requests"),
+            F.min("ts").alias("_first_ts"),
+            F.max("ts").alias("_last_ts"),
+            F.count(F.lit(1)).alias("_n"),
         )
-        .select("client", "session_start", "session_end", "n_requests")
     )
+    by_client = Window.partitionBy("client").orderBy("_bucket")
+    first = F.unix_micros("_first_ts")
+    previous_last = F.lag(F.unix_micros("_last_ts")).over(by_client)
+    starts = buckets.withColumn(
+        "_start", F.when(previous_last.isNull() | (first - previous_last > F.lit(gap)), first)
+    )
+    sessions = starts.withColumn(
+        "_session", F.max("_start").over(by_client.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return sessions.groupBy("client", "_session").agg(
+        F.min("_first_ts").alias("session_start"),
+        F.max("_last_ts").alias("session_end"),
+        F.sum("_n").cast("bigint").alias("n_requests"),
+    ).select("client", "session_start", "session_end", "n_requests")

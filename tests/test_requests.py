@@ -80,10 +80,11 @@ def test_quota_and_throttling_match_plain_python(spark, salt_buckets):
     assert throttled == {k: v for k, v in want.items() if v[1] > 0}
 
 
-def test_sessions_match_plain_python(spark):
+@pytest.mark.parametrize("gap", [7, 30])
+def test_sessions_match_plain_python(spark, gap):
     rows = made_up_log(spark, 700, seed=5)
     log = spark.createDataFrame(rows, LOG)
-    got = Counter(tuple(r) for r in requests.client_sessions(requests.distinct_requests(log), 30, bucket_minutes=7).collect())
+    got = Counter(tuple(r) for r in requests.client_sessions(requests.distinct_requests(log), gap).collect())
     per_client = defaultdict(list)
     for r in {r[0]: r for r in rows}.values():
         if r[2] is not None:
@@ -94,7 +95,7 @@ def test_sessions_match_plain_python(spark):
         start = prev = times[0]
         n = 0
         for t in times:
-            if t - prev > timedelta(minutes=30):
+            if t - prev > timedelta(minutes=gap):
                 expected[(client, start, prev, n)] += 1
                 start, n = t, 0
             n += 1
@@ -126,3 +127,14 @@ def test_late_rows(spark):
     ]
     got = [(r["request_id"], r["delay_seconds"]) for r in requests.late_log_rows(requests.distinct_requests(spark.createDataFrame(rows, LOG))).collect()]
     assert got == [(2, 600)]
+
+
+def test_session_gap_edges(spark):
+    # Exactly the gap keeps a session; one microsecond more starts a new one.
+    base = utc(2024, 1, 1, 10)
+    times = [base, base + timedelta(minutes=30), base + timedelta(minutes=60, microseconds=1), base + timedelta(minutes=90) - timedelta(microseconds=1)]
+    rows = [(i, t, "A ", "item", "/item/1", t) for i, t in enumerate(times)]
+    got = requests.client_sessions(requests.distinct_requests(spark.createDataFrame(rows, LOG)), 30)
+    out = sorted((r["n_requests"], r["session_end"] - r["session_start"]) for r in got.collect())
+    assert out == [(2, timedelta(minutes=30, microseconds=-2)), (2, timedelta(minutes=30))]
+    assert {r["client"] for r in got.collect()} == {"a"}
