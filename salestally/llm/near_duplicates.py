@@ -106,6 +106,15 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 512):
+            part = batch.slice(at, 512)
+            sets = shingle_sets(part["text"])
+            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            yield pa.record_batch({"doc_id": part["doc_id"].take(pa.array(owner)), "shingle": pa.array(np.concatenate(sets).view(np.int64))})
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets reach the similarity."""
     for batch in batches:
@@ -126,6 +135,18 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
 
 
+def _with_common(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``common``, how many shingles each document of ``placed`` shares with any other of them.
+
+    No two documents can share more than the smaller of their counts, which
+    rules out most pairs of heavily edited copies before they are compared.
+    """
+    wanted = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    shingles = wanted.mapInArrow(_shingles, "doc_id long, shingle long").groupBy("shingle").agg(F.count("*").alias("docs"), F.min("doc_id").alias("doc_id"))
+    own = shingles.where("docs = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    return placed.join(own, "doc_id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of 5-word shingles have a Jaccard similarity of 0.75 or more.
 
@@ -169,12 +190,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     mixed = parts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
     placed = placed.join(mixed.drop("parts"), "bucket").checkpoint()
-    fewer = placed.where("component != largest").select("bucket", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("part_a"))
-    every = placed.select("bucket", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("part_b"), "largest")
+    placed = _with_common(placed, texts).checkpoint()
+    fewer = placed.where("component != largest").select(
+        "bucket", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("common").alias("common_a"), F.col("component").alias("part_a")
+    )
+    every = placed.select("bucket", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("common").alias("common_b"), F.col("component").alias("part_b"), "largest")
+    most = F.least("common_a", "common_b")
     across = (
         fewer.join(every, "bucket")
         .where((F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("largest")) | (F.col("a") < F.col("b"))))
-        .where(100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
+        .where(100 * most >= SIMILARITY * (F.col("n_a") + F.col("n_b") - most))
         .select("a", "b")
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
