@@ -42,9 +42,14 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     and the number of each text's first word.
 
     Marks around a word are dropped, and so are words of marks alone. A word with
-    a digit is a number; a capitalised word inside a sentence is a name.
+    a digit is a number; a capitalised word inside a sentence is a name, unless
+    all of it is in capitals. Case is ignored for A-Z and Latin letters with accents.
     """
     raw, at = text_bytes(texts)
+    accented = np.zeros(len(raw), bool)
+    accented[1:] = (raw[:-1] == 0xC3) & (raw[1:] >= 0x80) & (raw[1:] <= 0x9E)
+    capitals = accented | ((raw >= 65) & (raw <= 90))
+    raw = raw + np.where(accented, 32, 0).astype(np.uint8)
     starts, ends, _ = word_spans(raw, at)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
@@ -57,8 +62,7 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends, stop_before = starts[held], ends[held], stop_before[held]
     words = hash_spans(raw, starts, ends)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[raw])])
-    first, second = raw[starts], raw[np.minimum(starts + 1, len(raw) - 1)]
-    capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
+    capital = (capitals[starts] | (accented[np.minimum(starts + 1, len(raw) - 1)])) & ~capitals[ends - 1]
     kind = np.where(digits[ends] > digits[starts], NUMBER, np.where(np.isin(words, _unit_hashes()), UNIT, np.where(capital & ~stop_before, NAME, np.uint64(0))))
     return np.where(kind > 0, kind, words), np.where(kind > 0, words, np.uint64(0)), np.searchsorted(starts, at)
 
