@@ -38,15 +38,11 @@ class WordTokens(dict):
         if any(_SPACE in piece.lstrip(_SPACE) for piece in pieces):
             raise ValueError("the vocabulary joins words, so words can't be counted one by one")
         words = [piece[1:] for piece in pieces if piece[:1] == _SPACE and piece[1:2] not in ("", _SPACE)]
-        self._whole = {word: 1 for word, ids in zip(words, self._model.encode(words, num_threads=1), strict=True) if len(ids) == 1}
-        self.update(self._whole)
+        self.update({word: 1 for word, ids in zip(words, self._model.encode(words, num_threads=1), strict=True) if len(ids) == 1})
 
     def __missing__(self, word: str) -> int:
         n = len(self._model.encode(word)) if word else 1
-        if len(word) <= _LONGEST:
-            if len(self) > _REMEMBERED + len(self._whole):
-                self.clear()
-                self.update(self._whole)
+        if len(word) <= _LONGEST and len(self) < _REMEMBERED:
             self[word] = n
         return n
 
