@@ -201,5 +201,5 @@ def client_key(client: Column | str) -> Column:
 
 def item_path_id(path: Column | str) -> Column:
     """Item id from a request path that is exactly ``/item/<digits>``, within 64 bits."""
-    digits = F.regexp_extract(F.col(path) if isinstance(path, str) else path, r"^/item/([0-9]+)$", 1)
+    digits = F.regexp_extract(F.col(path) if isinstance(path, str) else path, r"^/item/([0-9]+)\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))

@@ -46,27 +46,29 @@ def demand_forecast(
     """Forecast units for each of the ``horizon`` days after ``last_history_day``.
 
     ``daily`` has ``item_id, day, quantity`` (one row per item and day with
-    sales). Items forecast are those with sales in the profile window.
+    sales). Every item with history is forecast; one without sales in the last
+    ``level_days`` days has a level of zero.
     Returns ``item_id, item_type, day, forecast``.
     """
     profile_start = last_history_day - timedelta(days=7 * profile_weeks - 1)
     level_start = last_history_day - timedelta(days=level_days - 1)
-    history = daily.where((F.col("day") >= F.lit(profile_start)) & (F.col("day") <= F.lit(last_history_day)))
+    history = daily.where(F.col("day") <= F.lit(last_history_day))
+    in_profile = F.when(F.col("day") >= F.lit(profile_start), F.col("quantity")).otherwise(F.lit(0))
     types = catalog.select("item_id", item_type_key("item_type").alias("item_type"))
     typed = history.join(types, "item_id", "left").withColumn("dow", F.dayofweek("day"))
 
     per_item = typed.groupBy("item_id", "item_type").agg(
-        F.sum("quantity").cast("double").alias("n_units"),
+        F.sum(in_profile).cast("double").alias("n_units"),
         (
             F.sum(F.when(F.col("day") >= F.lit(level_start), F.col("quantity")).otherwise(F.lit(0))).cast("double")
             / F.lit(float(level_days))
         ).alias("level"),
     )
     item_dow = _weekday_factors(
-        typed.groupBy("item_id", "dow").agg(F.sum("quantity").cast("double").alias("units")), ["item_id"]
+        typed.groupBy("item_id", "dow").agg(F.sum(in_profile).cast("double").alias("units")), ["item_id"]
     ).select("item_id", "dow", F.col("factor").alias("item_factor"))
     type_dow = _weekday_factors(
-        typed.groupBy("item_type", "dow").agg(F.sum("quantity").cast("double").alias("units")), ["item_type"]
+        typed.groupBy("item_type", "dow").agg(F.sum(in_profile).cast("double").alias("units")), ["item_type"]
     ).select(F.col("item_type").alias("_type"), F.col("dow").alias("_dow"), F.col("factor").alias("type_factor"))
 
     days = F.sequence(

@@ -304,8 +304,8 @@ def quantity_at_request_time(lookups: DataFrame, live: DataFrame, days: int = 30
     condition. The expansion is a fixed factor per lookup, never a product
     of two groups.
     """
-    width = F.expr(f"INTERVAL {days} DAYS")
-    low = F.col("requested_at") - width
+    # Elapsed time, not calendar days, which a change of the clocks would stretch.
+    low = F.timestamp_micros(F.unix_micros("requested_at") - F.lit(days * 86_400_000_000))
     keys = lookups.select(
         "lookup_id",
         "item_id",

@@ -22,8 +22,12 @@ QUOTA_LIMIT = 60
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request_id, with the normalised ``client`` key."""
-    return log.dropDuplicates(["request_id"]).withColumn("client", client_key("client"))
+    """One row per request_id, with the normalised ``client`` key.
+
+    Copies are identical in all columns, so they fall together by hashing, and
+    filters on any column run before the shuffle.
+    """
+    return log.distinct().withColumn("client", client_key("client"))
 
 
 def request_quota(requests: DataFrame, limit: int = QUOTA_LIMIT, salt_buckets: int = 64) -> DataFrame:

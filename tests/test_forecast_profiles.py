@@ -55,3 +55,15 @@ def test_clusters_separate_weekday_and_weekend_items(spark):
     assert len(odd) == 1 and len(even) == 1 and odd != even
     shares = profiles.select(F.aggregate("profile", F.lit(0.0), lambda a, x: a + x).alias("s")).collect()
     assert all(abs(r["s"] - 1.0) < 1e-9 for r in shares)
+
+
+def test_items_with_little_or_old_history_are_kept(spark):
+    # Made-up sales: one item with a single unit, one last sold three months ago, one regular item.
+    last = date(2024, 5, 31)
+    rows = [(1, last, 1), (2, last - timedelta(days=92), 9)] + [(3, last - timedelta(days=d), 2) for d in range(60)]
+    history = spark.createDataFrame(rows, DAILY)
+    catalog = spark.createDataFrame([(1, "toys")], "item_id BIGINT, item_type STRING")
+    forecast = demand_forecast(history, catalog, last, 14).collect()
+    assert len(forecast) == 3 * 14
+    assert all(r["forecast"] == 0 for r in forecast if r["item_id"] == 2)
+    assert {r["item_id"] for r in cluster_profiles(weekly_profiles(history), k=2).collect()} == {1, 2, 3}

@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from salestally.functions.parsing import (
     BAD_FILE_DATE,
@@ -179,4 +178,3 @@ def test_duplicate_key_setting_is_restored(spark):
     before = spark.conf.get(key, None)
     baskets.classify(spark, spark.createDataFrame([(GOOD_FILE, "{}")], "source_file STRING, value STRING"))
     assert spark.conf.get(key, None) == before
-    assert F is not None

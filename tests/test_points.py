@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.sql import functions as F
 
 from helpers import utc
 from salestally.operators import points
@@ -146,4 +145,3 @@ def test_days_follow_utc_not_the_session_zone(spark):
     day = points.item_day_totals(live).select("day").first()["day"]
     assert day == date(2024, 3, 1)
     assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
-    assert F is not None
