@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 import salestally.streaming.loader as loader
 from helpers import spark_rows, utc
@@ -19,15 +18,15 @@ POINTS = "measurement STRING, item STRING, time TIMESTAMP, quantity BIGINT"
 def deliveries():
     # Invented deliveries: two feeds for 2019-02-07, one of them late, and a bad line.
     return [
-        [("a/20190207_transactions.json", '{"products":[58,58,87]}', utc(2019, 2, 8, 5))],
-        [("a/20190208_transactions.json", '{"products":[58]}', utc(2019, 2, 9, 5)), ("a/20190208_transactions.json", "{bad", utc(2019, 2, 9, 5))],
-        [("b/20190207_transactions.json", '{"products":[58,13]}', utc(2019, 2, 20, 5))],
+        [("a/20190207_transactions.json", '{"products":[41,41,66]}', utc(2019, 2, 8, 5))],
+        [("a/20190208_transactions.json", '{"products":[41]}', utc(2019, 2, 9, 5)), ("a/20190208_transactions.json", "{bad", utc(2019, 2, 9, 5))],
+        [("b/20190207_transactions.json", '{"products":[41,29]}', utc(2019, 2, 20, 5))],
         [("b/2019020_transactions.json", '{"products":[1]}', utc(2019, 2, 21, 5))],
     ]
 
 
 def start_store(spark):
-    return spark.createDataFrame([("sales_api", "58", utc(2019, 2, 7), 40), ("sales_api", "87", utc(2019, 2, 6), 1)], POINTS)
+    return spark.createDataFrame([("sales_api", "41", utc(2019, 2, 7), 40), ("sales_api", "66", utc(2019, 2, 6), 1)], POINTS)
 
 
 def deliver(spark, landing, batch):
@@ -87,4 +86,3 @@ def test_quota_stream_counts_timely_distinct_requests(spark, scratch):
     assert got == {("1.2.3.4", "item", 0): (60, 0), ("1.2.3.4", "item", 1): (10, 0), (None, "itemlist", 3): (1, 0)}
     late = [r["request_id"] for r in requests.late_log_rows(requests.distinct_requests(spark.createDataFrame(rows, LOG))).collect()]
     assert late == [70]
-    assert F is not None
