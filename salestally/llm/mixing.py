@@ -98,8 +98,9 @@ def mix_sources(
     last = last.withColumn("fits", upto - F.col("_size") / 2 <= F.col("rest")).where("fits").groupBy("_source").agg(F.max("_key").alias("last_key"))
     cuts = targets.join(ends.select("_source", "end"), "_source", "left").join(last, "_source", "left").checkpoint()
 
-    taken = (F.col("rest") > 0) & (F.col("end").isNull() | (bucket < F.col("end")) | F.coalesce(F.col("_key") <= F.col("last_key"), F.lit(False)))
-    copies = (F.col("epochs") + taken.cast("int")).cast("int").alias("_copies")
+    cuts = cuts.withColumnsRenamed({c: f"_{c}" for c in ("epochs", "rest", "end", "last_key")})
+    taken = (F.col("_rest") > 0) & (F.col("_end").isNull() | (bucket < F.col("_end")) | F.coalesce(F.col("_key") <= F.col("_last_key"), F.lit(False)))
+    copies = (F.col("_epochs") + taken.cast("int")).cast("int").alias("_copies")
     return sized.join(cuts, "_source").select(*docs.columns, "_size", "_source_size", "_target", copies)
 
 
