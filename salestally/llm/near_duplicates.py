@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.llm.components import connected_components
@@ -18,6 +18,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 SIGNATURE = 128
 BANDS, BAND_ROWS = 48, 6
+#: Signature rows in which two linked documents differ at most: at similarity 0.75 they differ in 30 on average, and in
+#: over 49 about once in 30,000 pairs.
+MOST_DIFFERENT = 49
 #: Shingles that one NumPy pass handles.
 _PASS = 1 << 16
 
@@ -85,6 +88,23 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _sketches(signature: np.ndarray) -> np.ndarray:
+    """Four bits of each signature row, 16 rows to an integer."""
+    bits = (signature & np.uint64(15)).reshape(len(signature), -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+    return bits.sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
+def _differences(a: str, b: str) -> Column:
+    """In how many rows two sketches differ."""
+    total = F.lit(0)
+    for i in range(SIGNATURE // 16):
+        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        total = total + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
@@ -101,6 +121,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "set_1": pa.array(keys[0].view(np.int64)),
                     "set_2": pa.array(keys[1].view(np.int64)),
+                    "sketch": pa.FixedSizeListArray.from_arrays(pa.array(_sketches(signature).ravel()), SIGNATURE // 16).cast(pa.list_(pa.int64())),
                     "bands": pa.FixedSizeListArray.from_arrays(pa.array(mix(bands).view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
                 }
             )
@@ -147,6 +168,25 @@ def _with_common(placed: DataFrame, texts: DataFrame) -> DataFrame:
     return placed.join(own, "doc_id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
 
 
+def _may_link(a: str, b: str) -> Column:
+    """Whether two documents' common shingles would do for a link."""
+    most = F.least(f"{a}common", f"{b}common")
+    return 100 * most >= SIMILARITY * (F.col(f"{a}n") + F.col(f"{b}n") - most)
+
+
+def _mixed_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several components, with each row's ``component`` and its bucket's ``largest``."""
+    placed = buckets.join(found, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    mixed = parts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts"))
+    return placed.join(mixed.where("parts > 1").drop("parts"), "bucket")
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links."""
+    return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of 5-word shingles have a Jaccard similarity of 0.75 or more.
 
@@ -157,20 +197,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents with equal shingle sets are merged first, whatever their number.
     The rest meet in bands of their SuperMinHash signatures. Each bucket first
-    links its documents to its smallest one; only buckets that still hold
-    several components then compare documents across these. So a large group of
-    near copies costs a few comparisons per document, and no link is skipped.
+    links its documents to its smallest one, then to its most typical one; only
+    buckets that still hold several components compare documents across these. So
+    a large group of near copies costs a few comparisons per document, and no link
+    is skipped.
 
     Null and empty texts have no shingles, are linked with nothing and are kept.
     Rows that repeat a doc_id are one document. A row without doc_id is kept if
     nothing else is in its group. An empty table gives an empty result.
     """
     docs = id_and_text(docs)
-    features = docs.mapInArrow(_features, "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>").checkpoint()
+    features = docs.mapInArrow(_features, "doc_id long, n_shingles long, set_1 long, set_2 long, sketch array<long>, bands array<long>").checkpoint()
     key = ["n_shingles", "set_1", "set_2"]
     filled = features.where("n_shingles > 0")
     first = filled.groupBy(key).agg(F.min("doc_id").alias("first_id"))
-    members = features.drop("bands").join(first, key, "left").select(
+    members = features.drop("sketch", "bands").join(first, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")
     )
     heads = filled.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
@@ -181,32 +222,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = buckets.select("doc_id").distinct()
     texts = docs.join(wanted, "doc_id", "left_semi").checkpoint()
     stars = buckets.where("doc_id != center").select(F.col("doc_id").alias("a"), F.col("center").alias("b")).distinct()
-    links = _verified(stars, texts).checkpoint()
-    found = connected_components(links)
-
-    placed = buckets.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
-    )
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    mixed = parts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    placed = placed.join(mixed.drop("parts"), "bucket").checkpoint()
-    placed = _with_common(placed, texts).checkpoint()
-    fewer = placed.where("component != largest").select(
-        "bucket", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("common").alias("common_a"), F.col("component").alias("part_a")
-    )
-    every = placed.select("bucket", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("common").alias("common_b"), F.col("component").alias("part_b"), "largest")
-    most = F.least("common_a", "common_b")
+    found = connected_components(_verified(stars, texts))
+
+    # The document that shares most with the others is the likeliest original; copies of it may be too far from the smallest.
+    # Each document is compared with the best one of all its buckets.
+    mixed = _with_common(_mixed_buckets(buckets, found), texts).checkpoint()
+    typical = mixed.groupBy("bucket").agg(F.max_by(F.struct("doc_id", "n", "common", "component"), F.struct(F.col("common") / F.col("n"), "doc_id")).alias("best"))
+    near = mixed.join(typical.select("bucket", *[F.col(f"best.{c}").alias(f"best_{c}") for c in ("doc_id", "n", "common", "component")]), "bucket")
+    near = near.where((F.col("component") != F.col("best_component")) & _may_link("", "best_"))
+    rank = F.struct(F.col("best_common") / F.col("best_n"), "best_doc_id")
+    near = near.groupBy(F.col("doc_id").alias("a")).agg(F.max_by("best_doc_id", rank).alias("b"))
+    found = _joined(found, _verified(near, texts))
+
+    sketches = heads.select("doc_id", "sketch").dropDuplicates(["doc_id"])
+    mixed = _mixed_buckets(mixed.drop("component", "largest"), found).join(sketches, "doc_id").checkpoint()
+    columns = ("doc_id", "n", "common", "component", "sketch")
+    fewer = mixed.where("component != largest").select("bucket", *[F.col(c).alias(f"a_{c}") for c in columns])
+    every = mixed.select("bucket", "largest", *[F.col(c).alias(f"b_{c}") for c in columns])
     across = (
         fewer.join(every, "bucket")
-        .where((F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("largest")) | (F.col("a") < F.col("b"))))
-        .where(100 * most >= SIMILARITY * (F.col("n_a") + F.col("n_b") - most))
-        .select("a", "b")
+        .where((F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("largest")) | (F.col("a_doc_id") < F.col("b_doc_id"))))
+        .where(_may_link("a_", "b_") & (_differences("a_sketch", "b_sketch") <= MOST_DIFFERENT))
+        .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
         .distinct()
-        .join(stars, ["a", "b"], "left_anti")
     )
-    more = _verified(across, texts).checkpoint()
-    if not more.isEmpty():
-        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    found = _joined(found, _verified(across, texts))
     return members.join(found, F.col("first_id") == F.col("node"), "left").select(
         "doc_id",
         "n_shingles",
