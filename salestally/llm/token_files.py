@@ -17,7 +17,7 @@ from salestally.sources.tables import new_work_dir
 
 END_ID = 1
 #: Ids after which a block is closed, and texts that are encoded together.
-BLOCK_IDS, _TOGETHER = 1 << 18, 128
+BLOCK_IDS, _TOGETHER = 1 << 18, 512
 _REMEMBERED, _LONGEST = 400_000, 64
 
 #: One row per block. ``part`` and ``start`` place it: parts follow each other, and a block starts after so many ids of
@@ -29,7 +29,7 @@ FORMAT = (
 
 
 class WordIds:
-    """Encodes texts word by word and remembers the ids of words.
+    """Encodes texts word by word and remembers the ids of the first words it meets, which are the frequent ones.
 
     For BPE tokenizers that split at spaces and mark the last token of a word in
     the vocabulary. New words of letters alone are encoded together as one text,
@@ -62,20 +62,18 @@ class WordIds:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._ids) > _REMEMBERED:
-            self._ids = {"": b""}
-        ids = self._ids
+        ids, full = self._ids, len(self._ids) > _REMEMBERED
         new = [word for word in set().union(*split) if word not in ids]
         marked = [word for word in new if word[-1] in self._marks and word[:-1].lower().isalpha()]
-        letters = list({word for word in new if word.lower().isalpha()} | {word[:-1] for word in marked if word[:-1] not in ids})
+        letters = list({word for word in new if word.lower().isalpha()}.union(word[:-1] for word in marked if word[:-1] not in ids))
         ids.update(zip(letters, self._letters(letters), strict=True))
         ids.update([(word, ids[word[:-1]] + self._marks[word[-1]]) for word in marked])
         rest = [word for word in new if word not in ids]
         ids.update(zip(rest, self._one_by_one(rest), strict=True))
         found = [b"".join(map(ids.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > _LONGEST:
-                del ids[word]
+        for word in (*new, *letters) if full else new:
+            if full or len(word) > _LONGEST:
+                ids.pop(word, None)
         return found
 
 
