@@ -21,6 +21,8 @@ BANDS, BAND_ROWS = 48, 6
 #: Signature rows in which two linked documents differ at most: at similarity 0.75 they differ in 30 on average, and in
 #: over 49 about once in 30,000 pairs.
 MOST_DIFFERENT = 49
+#: Bits of a document's parity map.
+PARITY_BITS = 1024
 #: Shingles that one NumPy pass handles.
 _PASS = 1 << 16
 
@@ -136,6 +138,23 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": part["doc_id"].take(pa.array(owner)), "shingle": pa.array(np.concatenate(sets).view(np.int64))})
 
 
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's shingles thrown into a map of bits, where every shingle flips one bit.
+
+    Two maps differ in at most as many bits as the sets differ in shingles, so
+    they can rule out a link but never hide one.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, 512):
+            part = batch.slice(at, 512)
+            sets = shingle_sets(part["text"])
+            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets]) * PARITY_BITS
+            places = owner + (np.concatenate(sets) % np.uint64(PARITY_BITS)).astype(np.int64)
+            odd = (np.bincount(places, minlength=len(sets) * PARITY_BITS) & 1).astype(np.uint8)
+            maps = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(odd).view(np.int64)), PARITY_BITS // 64)
+            yield pa.record_batch({"doc_id": part["doc_id"], "parity": maps.cast(pa.list_(pa.int64()))})
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets reach the similarity."""
     for batch in batches:
@@ -174,6 +193,15 @@ def _may_link(a: str, b: str) -> Column:
     return 100 * most >= SIMILARITY * (F.col(f"{a}n") + F.col(f"{b}n") - most)
 
 
+def _near_enough(a: str, b: str) -> Column:
+    """Whether two documents' parity maps and signature sketches leave room for a link."""
+    flipped = F.lit(0)
+    for i in range(PARITY_BITS // 64):
+        flipped = flipped + F.bit_count(F.col(f"{a}parity")[i].bitwiseXOR(F.col(f"{b}parity")[i]))
+    alike = (100 + SIMILARITY) * flipped <= (100 - SIMILARITY) * (F.col(f"{a}n") + F.col(f"{b}n"))
+    return alike & (_differences(f"{a}sketch", f"{b}sketch") <= MOST_DIFFERENT)
+
+
 def _mixed_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of buckets that hold several components, with each row's ``component`` and its bucket's ``largest``."""
     placed = buckets.join(found, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
@@ -235,14 +263,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = _joined(found, _verified(near, texts))
 
     sketches = heads.select("doc_id", "sketch").dropDuplicates(["doc_id"])
-    mixed = _mixed_buckets(mixed.drop("component", "largest"), found).join(sketches, "doc_id").checkpoint()
-    columns = ("doc_id", "n", "common", "component", "sketch")
+    mixed = _mixed_buckets(mixed.drop("component", "largest"), found).checkpoint()
+    parities = texts.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_parities, "doc_id long, parity array<long>")
+    mixed = mixed.join(sketches, "doc_id").join(parities.dropDuplicates(["doc_id"]), "doc_id")
+    columns = ("doc_id", "n", "common", "component", "sketch", "parity")
     fewer = mixed.where("component != largest").select("bucket", *[F.col(c).alias(f"a_{c}") for c in columns])
     every = mixed.select("bucket", "largest", *[F.col(c).alias(f"b_{c}") for c in columns])
     across = (
         fewer.join(every, "bucket")
         .where((F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("largest")) | (F.col("a_doc_id") < F.col("b_doc_id"))))
-        .where(_may_link("a_", "b_") & (_differences("a_sketch", "b_sketch") <= MOST_DIFFERENT))
+        .where(_may_link("a_", "b_") & _near_enough("a_", "b_"))
         .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
         .distinct()
     )
