@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,19 @@ def test_superminhash_estimates_similarity():
     assert abs((signature[0] == signature[1]).mean() - 1 / 3) < 0.08
 
 
+def test_parity_maps_never_hide_a_link():
+    rng = random.Random(8)
+    base = prose(rng, 200).split(" ")
+    texts = [" ".join(rng.choice(WORDS) if rng.random() < i / 100 else w for w in base) for i in range(30)] + ["", None]
+    column = pa.array(texts, pa.string())
+    sets = near_duplicates.shingle_sets(column)
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": column})
+    maps = [sum((x % 2**64) << 64 * k for k, x in enumerate(m)) for b in near_duplicates._parities(iter([batch])) for m in b["parity"].to_pylist()]
+    for a, b in zip(range(len(texts)), range(1, len(texts))):
+        flipped, differ = (maps[a] ^ maps[b]).bit_count(), len(np.setxor1d(sets[a], sets[b]))
+        assert differ / 2 <= flipped <= differ and (differ - flipped) % 2 == 0
+
+
 def test_exact_copies_keep_the_largest_id_even_if_hashes_collide(docs, no_docs, rows):
     same = defaultdict(list)
     for doc_id, text, *_ in rows:
