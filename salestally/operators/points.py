@@ -13,7 +13,7 @@ store is read with :func:`salestally.sources.store.read_store`).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,12 @@ def between(points: DataFrame, start: datetime, end: datetime) -> DataFrame:
     return points.where((F.col("time") >= instant_lit(start)) & (F.col("time") < instant_lit(end)))
 
 
+def on_days(points: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Points of the UTC days ``first_day`` to ``last_day``, bounded by ``time`` so that the scan can skip the others."""
+    midnight = datetime.min.time()
+    return between(points, datetime.combine(first_day, midnight), datetime.combine(last_day + timedelta(days=1), midnight))
+
+
 def trailing_days(points: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
     return since(points, minus_days(as_of, days))
 

@@ -296,7 +296,7 @@ def daily_quantity_series(
     last_day: date = date(2024, 12, 24),
 ) -> DataFrame:
     """Gap-filled daily units for every item selling in the date range."""
-    daily = points.item_day_totals(_live(spark, tables_dir))
+    daily = points.item_day_totals(points.on_days(_live(spark, tables_dir), first_day, last_day))
     return series.gap_filled_series(daily, first_day, last_day)
 
 
@@ -390,8 +390,7 @@ def load_vs_store_diff(
         "item_id", F.col("sale_date").alias("day"), F.col("quantity").alias("loaded")
     )
     stored = (
-        points.item_day_totals(_live(spark, tables_dir))
-        .where(in_range("day"))
+        points.item_day_totals(points.on_days(_live(spark, tables_dir), first_day, last_day))
         .select("item_id", "day", F.col("quantity").alias("stored"))
     )
     both = loaded.join(stored, ["item_id", "day"], "full_outer").select(

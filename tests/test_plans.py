@@ -39,6 +39,12 @@ def test_trailing_window_pushes_measurement_and_time_to_the_scan(spark, data_roo
     assert "ReadSchema: struct<measurement:string,item:string,time:timestamp,quantity:bigint>" in plan
 
 
+@pytest.mark.parametrize("report", [reports.daily_quantity_series, reports.load_vs_store_diff])
+def test_day_ranges_reach_the_scan_as_time_bounds(spark, data_root, report):
+    # The plan's text cuts the list of filters short after the lower bound.
+    assert "GreaterThanOrEqual(time" in _plan(report(spark, f"{data_root}/sf0.001"))
+
+
 def test_item_list_reads_only_what_it_needs(spark, data_root):
     plan = _plan(reports.item_list(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<measurement:string,item:string>" in plan

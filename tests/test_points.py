@@ -2,9 +2,10 @@
 
 from datetime import date
 
-
 from helpers import utc
+from salestally import schemas
 from salestally.operators import points
+from salestally.plans import reports
 
 SCHEMA = "measurement STRING, item STRING, time TIMESTAMP, quantity BIGINT"
 
@@ -145,3 +146,19 @@ def test_days_follow_utc_not_the_session_zone(spark):
     day = points.item_day_totals(live).select("day").first()["day"]
     assert day == date(2024, 3, 1)
     assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+
+
+def test_store_differences_of_two_days(spark, scratch):
+    # Made-up sales: item 7 agrees, 8 was stored too high, 9 was never sold; the last point lies after the range.
+    tables = f"{scratch}/differences"
+    lines = [("in/20240105_transactions.json", '{"id": 1, "products": [7, 7, 8]}', utc(2024, 1, 6))]
+    stored = [
+        ("sales_api", "7", utc(2024, 1, 5), 2),
+        ("sales_api", "8", utc(2024, 1, 5), 3),
+        ("sales_api", "9", utc(2024, 1, 6), 1),
+        ("sales_api", "9", utc(2024, 1, 7), 5),
+    ]
+    spark.createDataFrame(lines, schemas.BASKET_LINES).write.parquet(f"{tables}/basket_lines.parquet")
+    spark.createDataFrame(stored, schemas.POINTS).write.parquet(f"{tables}/stored_points.parquet")
+    found = reports.load_vs_store_diff(spark, tables, date(2024, 1, 5), date(2024, 1, 6)).collect()
+    assert {tuple(r) for r in found} == {(8, date(2024, 1, 5), 1, 3), (9, date(2024, 1, 6), 0, 1)}
