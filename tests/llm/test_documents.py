@@ -220,6 +220,24 @@ def test_contaminated_documents_are_found_by_template(spark, docs, no_docs):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+def test_benchmark_items_are_found_with_changed_added_and_missing_words(spark):
+    # Made-up questions and altered copies of them.
+    long = "A train with 40 wagons leaves the town where our friend Anna lives and then needs 3 hours for the steep way up to her old school beside the quiet green lake"
+    short = "which of these old stones would sink first if all of them were thrown into that deep well"
+    texts = {
+        1: long.replace("Anna", "Mary Jones"),
+        2: long.replace(" steep", ""),
+        3: long.replace("for the", "for all the"),
+        4: "so. " + short.replace("first", "last") + " and more",
+        5: " ".join(short.split()[:9]),
+        6: " ".join(reversed(short.split())),
+    }
+    items = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 2)}
+    assert all(r["covered"] > 0.9 for r in found)
+
+
 def test_languages_are_told_apart(spark, no_docs):
     # Made-up languages: each has syllables of its own.
     rng = random.Random(3)
