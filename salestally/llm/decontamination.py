@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.llm.tables import id_and_text, read
-from salestally.llm.wordhash import hash_spans, text_bytes, windows, word_spans
+from salestally.llm.wordhash import hash_spans, mix, text_bytes, windows, word_spans
 
 WINDOW = 5
 #: Share of a benchmark item's words, in per cent, that a document must hold in order and in one place.
@@ -65,13 +66,18 @@ class Words(NamedTuple):
         new[self.first[self.first < len(new)]] = True
         return np.cumsum(new) - 1
 
+    def forms(self) -> tuple[Words, Words]:
+        """The words with names as placeholders, and with names as plain words, which also fit a copy in other case."""
+        return self, self._replace(kind=np.where(self.kind == NAME, np.uint64(0), self.kind))
+
 
 def split_words(texts: pa.Array) -> Words:
     """The words of each text, with placeholders for numbers, names and units.
 
     Marks around a word are dropped, and so are words of marks alone. A word with
     a digit is a number; a capitalised word inside a sentence is a name, unless
-    all of it is in capitals. Case is ignored for A-Z and Latin letters with accents.
+    all of it is in capitals, and then it is also one at the start of the text's
+    sentences. Case is ignored for A-Z and Latin letters with accents.
     """
     raw, at = text_bytes(texts)
     accented = np.zeros(len(raw), bool)
@@ -92,6 +98,8 @@ def split_words(texts: pa.Array) -> Words:
     digits = np.concatenate([[0], np.cumsum(_DIGIT[raw])])
     capital = (capitals[starts] | (accented[np.minimum(starts + 1, len(raw) - 1)])) & ~capitals[ends - 1]
     name = capital & ~stop_before
+    in_text = words ^ mix(np.searchsorted(at, starts, side="right").astype(np.uint64))
+    name[capital] |= np.isin(in_text[capital], in_text[name])
     kind = np.where(digits[ends] > digits[starts], NUMBER, np.where(np.isin(words, _unit_hashes()), UNIT, np.where(name, NAME, np.uint64(0))))
     return Words(words, kind, capital, np.searchsorted(starts, at))
 
@@ -117,24 +125,24 @@ def _inside(words: Words, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarra
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All windows of each item; an item shorter than a window is one window."""
     for batch in batches:
-        words = split_words(batch["text"])
-        n_words = np.diff(words.first)
-        n_runs = np.array([len(np.unique(words.of(i).runs())) for i in range(batch.num_rows)], np.int64)
-        for size in sorted({min(WINDOW, n) for n in n_runs.tolist() if n}):
-            hashes, start, end = _windows(words, size)
-            owner, fits = _inside(words, start, end)
-            fits &= np.minimum(n_runs, WINDOW)[owner] == size
-            owner, start, end = owner[fits], start[fits], end[fits]
-            yield pa.record_batch(
-                {
-                    "item": batch["item"].take(pa.array(owner)),
-                    "n": pa.array(n_words[owner].astype(np.int32)),
-                    "size": pa.array(np.full(len(owner), size, np.int32)),
-                    "start": pa.array((start - words.first[owner]).astype(np.int32)),
-                    "end": pa.array((end - words.first[owner]).astype(np.int32)),
-                    "template": pa.array(hashes[fits].view(np.int64)),
-                }
-            )
+        for words in split_words(batch["text"]).forms():
+            n_words = np.diff(words.first)
+            n_runs = np.array([len(np.unique(words.of(i).runs())) for i in range(batch.num_rows)], np.int64)
+            for size in sorted({min(WINDOW, n) for n in n_runs.tolist() if n}):
+                hashes, start, end = _windows(words, size)
+                owner, fits = _inside(words, start, end)
+                fits &= np.minimum(n_runs, WINDOW)[owner] == size
+                owner, start, end = owner[fits], start[fits], end[fits]
+                yield pa.record_batch(
+                    {
+                        "item": batch["item"].take(pa.array(owner)),
+                        "n": pa.array(n_words[owner].astype(np.int32)),
+                        "size": pa.array(np.full(len(owner), size, np.int32)),
+                        "start": pa.array((start - words.first[owner]).astype(np.int32)),
+                        "end": pa.array((end - words.first[owner]).astype(np.int32)),
+                        "template": pa.array(hashes[fits].view(np.int64)),
+                    }
+                )
 
 
 def _probes(hashes: np.ndarray) -> list[np.ndarray]:
@@ -147,9 +155,8 @@ def _seeded(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, sizes: list[i
     for batch in batches:
         for low in range(0, batch.num_rows, 1024):
             part = batch.slice(low, 1024)
-            words = split_words(part["text"])
             found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-            for size in sizes:
+            for words, size in product(split_words(part["text"]).forms(), sizes):
                 hashes, start, end = _windows(words, size)
                 at = np.arange(len(hashes))
                 for k in range(2):
@@ -242,9 +249,12 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = split_words(pa.array([x["item_text"] for x in listed], pa.string()))
             for i, x in enumerate(listed):
                 item = items.of(i)
-                size = min(WINDOW, len(np.unique(item.runs())))
-                hashes, start, _ = _windows(doc, size)
-                starts = start[np.isin(hashes, _windows(item, size)[0])]
+                starts = [np.zeros(0, np.int64)]
+                for item_form, doc_form in zip(item.forms(), doc.forms(), strict=True):
+                    size = min(WINDOW, len(np.unique(item_form.runs())))
+                    hashes, start, _ = _windows(doc_form, size)
+                    starts.append(start[np.isin(hashes, _windows(item_form, size)[0])])
+                starts = np.unique(np.concatenate(starts))
                 n = len(item.hashes)
                 places = [_find(item.part(slice(low, low + _PIECE)), doc, starts) for low in range(0, n, _PIECE)]
                 covered = sum(p[0] for p in places)
@@ -262,7 +272,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``doc_id, item_id, covered, verbatim`` for each document that holds at least
     75 % of the item's words in order and in one place, if each value in the
     item's slots was replaced by one value throughout. Words may be changed, added
-    or left out, and a name may have another number of words. ``covered`` is that
+    or left out, case may differ, and a name may have another number of words. ``covered`` is that
     share, and ``verbatim`` tells whether the values are the item's own.
 
     Windows of five words find the pairs to align: those of a document must cover

@@ -215,7 +215,7 @@ def test_contaminated_documents_are_found_by_template(spark, docs, no_docs):
         5: None,
     }
     found = decontamination.contaminated(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), items).collect()
-    assert {(r["doc_id"], r["item_id"]): r["verbatim"] for r in found if r["doc_id"] != 4} == {(1, 1): True, (2, 1): False}
+    assert {(r["doc_id"], r["item_id"]): r["verbatim"] for r in found} == {(1, 1): True, (2, 1): False, (4, 1): True}
     assert decontamination.contaminated(no_docs, items).count() == 0
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
@@ -238,6 +238,15 @@ def test_benchmark_items_are_found_with_changed_added_and_missing_words(spark):
     assert all(r["covered"] > 0.9 for r in found)
 
 
+def test_benchmark_items_are_found_whatever_the_case_and_place_of_names(spark):
+    # A made-up question and copies of it.
+    question = "Tom has 5 apples. Tom buys 3 more. Tom eats 2. Then how many does Tom have?"
+    texts = {1: question.replace("Tom", "Bob"), 2: question.lower(), 3: question.upper(), 4: question.replace("Tom", "Mary Jones").replace("5", "7")}
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), items).collect()
+    assert {r["doc_id"]: (r["covered"], r["verbatim"]) for r in found} == {1: (1, False), 2: (1, True), 3: (1, True), 4: (1, False)}
+
+
 def test_languages_are_told_apart(spark, no_docs):
     # Made-up languages: each has syllables of its own.
     rng = random.Random(3)
