@@ -20,6 +20,8 @@ WINDOW = 5
 COVERED = 75
 #: Share of an item's words, in per cent, that windows found anywhere in a document must cover before the two are aligned.
 SEEDED = 33
+#: An item with fewer words besides numbers, names and units says too little to be found.
+PLAIN_WORDS = 3
 #: Bits of the filter that keeps documents without a benchmark item's window from leaving the scan.
 _FILTER_BITS = 25
 #: Longer items are aligned in pieces of so many words.
@@ -122,16 +124,23 @@ def _inside(words: Words, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarra
     return owner, end <= words.first[owner + 1]
 
 
+def _window_size(item: Words) -> int:
+    """The size of an item's windows, given its words with names as plain words."""
+    return min(WINDOW, len(np.unique(item.runs())))
+
+
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All windows of each item; an item shorter than a window is one window."""
+    """All windows of each item with enough plain words; an item shorter than a window is one window, names and all."""
     for batch in batches:
-        for words in split_words(batch["text"]).forms():
-            n_words = np.diff(words.first)
-            n_runs = np.array([len(np.unique(words.of(i).runs())) for i in range(batch.num_rows)], np.int64)
-            for size in sorted({min(WINDOW, n) for n in n_runs.tolist() if n}):
+        with_names, literal = split_words(batch["text"]).forms()
+        n_words = np.diff(with_names.first)
+        enough = np.array([(with_names.of(i).kind == 0).sum() >= PLAIN_WORDS for i in range(batch.num_rows)], bool)
+        whole = np.array([_window_size(literal.of(i)) for i in range(batch.num_rows)], np.int64)
+        for words, sizes in ((with_names, {WINDOW}), (literal, set(whole[enough].tolist()))):
+            for size in sorted(sizes):
                 hashes, start, end = _windows(words, size)
                 owner, fits = _inside(words, start, end)
-                fits &= np.minimum(n_runs, WINDOW)[owner] == size
+                fits &= enough[owner] & (whole[owner] == size)
                 owner, start, end = owner[fits], start[fits], end[fits]
                 yield pa.record_batch(
                     {
@@ -249,13 +258,16 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = split_words(pa.array([x["item_text"] for x in listed], pa.string()))
             for i, x in enumerate(listed):
                 item = items.of(i)
+                n = len(item.hashes)
+                if _window_size(item.forms()[1]) < WINDOW:
+                    if np.isin(windows(item.hashes, n), windows(doc.hashes, n)).any():
+                        out.append((batch["doc_id"][row].as_py(), x["item_id"], 1.0, True))
+                    continue
                 starts = [np.zeros(0, np.int64)]
                 for item_form, doc_form in zip(item.forms(), doc.forms(), strict=True):
-                    size = min(WINDOW, len(np.unique(item_form.runs())))
-                    hashes, start, _ = _windows(doc_form, size)
-                    starts.append(start[np.isin(hashes, _windows(item_form, size)[0])])
+                    hashes, start, _ = _windows(doc_form, WINDOW)
+                    starts.append(start[np.isin(hashes, _windows(item_form, WINDOW)[0])])
                 starts = np.unique(np.concatenate(starts))
-                n = len(item.hashes)
                 places = [_find(item.part(slice(low, low + _PIECE)), doc, starts) for low in range(0, n, _PIECE)]
                 covered = sum(p[0] for p in places)
                 if 100 * covered >= COVERED * n:
@@ -278,8 +290,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Windows of five words find the pairs to align: those of a document must cover
     a third of the item. A filter of fixed size, set from all benchmark windows,
     first drops nearly all documents without one. Null and empty texts match
-    nothing. An item shorter than five words is one window. Repeated items are
-    reported once by id.
+    nothing. An item shorter than a window is only found word for word, and one with
+    fewer than three words besides numbers, names and units is not found at all.
+    Repeated items are reported once by id.
     """
     texts = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("item_text")).distinct()
     texts = texts.withColumn("item", F.monotonically_increasing_id()).checkpoint()

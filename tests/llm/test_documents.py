@@ -247,6 +247,14 @@ def test_benchmark_items_are_found_whatever_the_case_and_place_of_names(spark):
     assert {r["doc_id"]: (r["covered"], r["verbatim"]) for r in found} == {1: (1, False), 2: (1, True), 3: (1, True), 4: (1, False)}
 
 
+def test_very_short_benchmark_items_are_found_only_word_for_word(spark):
+    # Made-up items, of which the first three say too little.
+    items = spark.createDataFrame([(1, "42"), (2, "What is 7?"), (3, "5 km"), (4, "Define osmotic pressure 3")], "item_id long, text string")
+    texts = [(1, "There are 17 ways, and what is 9 to one who walks 8 km?"), (2, "Now define osmotic pressure 3."), (3, "Now define osmotic pressure 4."), (4, "42")]
+    found = decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert [tuple(r) for r in found] == [(2, 4, 1.0, True)]
+
+
 def test_languages_are_told_apart(spark, no_docs):
     # Made-up languages: each has syllables of its own.
     rng = random.Random(3)
