@@ -18,9 +18,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 SIGNATURE = 128
 BANDS, BAND_ROWS = 48, 6
-#: Signature rows in which two linked documents differ at most: at similarity 0.75 they differ in 30 on average, and in
-#: over 49 about once in 30,000 pairs.
-MOST_DIFFERENT = 49
 #: Bits of a document's parity map.
 PARITY_BITS = 1024
 #: Shingles that one NumPy pass handles.
@@ -90,23 +87,6 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _sketches(signature: np.ndarray) -> np.ndarray:
-    """Four bits of each signature row, 16 rows to an integer."""
-    bits = (signature & np.uint64(15)).reshape(len(signature), -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
-    return bits.sum(axis=2, dtype=np.uint64).view(np.int64)
-
-
-def _differences(a: str, b: str) -> Column:
-    """In how many rows two sketches differ."""
-    total = F.lit(0)
-    for i in range(SIGNATURE // 16):
-        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        total = total + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    return total
-
-
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
@@ -123,7 +103,6 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "set_1": pa.array(keys[0].view(np.int64)),
                     "set_2": pa.array(keys[1].view(np.int64)),
-                    "sketch": pa.FixedSizeListArray.from_arrays(pa.array(_sketches(signature).ravel()), SIGNATURE // 16).cast(pa.list_(pa.int64())),
                     "bands": pa.FixedSizeListArray.from_arrays(pa.array(mix(bands).view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
                 }
             )
@@ -194,12 +173,11 @@ def _may_link(a: str, b: str) -> Column:
 
 
 def _near_enough(a: str, b: str) -> Column:
-    """Whether two documents' parity maps and signature sketches leave room for a link."""
+    """Whether two documents' parity maps leave room for a link."""
     flipped = F.lit(0)
     for i in range(PARITY_BITS // 64):
         flipped = flipped + F.bit_count(F.col(f"{a}parity")[i].bitwiseXOR(F.col(f"{b}parity")[i]))
-    alike = (100 + SIMILARITY) * flipped <= (100 - SIMILARITY) * (F.col(f"{a}n") + F.col(f"{b}n"))
-    return alike & (_differences(f"{a}sketch", f"{b}sketch") <= MOST_DIFFERENT)
+    return (100 + SIMILARITY) * flipped <= (100 - SIMILARITY) * (F.col(f"{a}n") + F.col(f"{b}n"))
 
 
 def _mixed_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
@@ -228,18 +206,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links its documents to its smallest one, then to its most typical one; only
     buckets that still hold several components compare documents across these. So
     a large group of near copies costs a few comparisons per document, and no link
-    is skipped.
+    within a bucket is skipped. At a similarity of 0.75 about 1 pair in 700 shares
+    no bucket and is linked only through other documents; closer pairs are missed
+    less often.
 
     Null and empty texts have no shingles, are linked with nothing and are kept.
     Rows that repeat a doc_id are one document. A row without doc_id is kept if
     nothing else is in its group. An empty table gives an empty result.
     """
     docs = id_and_text(docs)
-    features = docs.mapInArrow(_features, "doc_id long, n_shingles long, set_1 long, set_2 long, sketch array<long>, bands array<long>").checkpoint()
+    features = docs.mapInArrow(_features, "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>").checkpoint()
     key = ["n_shingles", "set_1", "set_2"]
     filled = features.where("n_shingles > 0")
     first = filled.groupBy(key).agg(F.min("doc_id").alias("first_id"))
-    members = features.drop("sketch", "bands").join(first, key, "left").select(
+    members = features.drop("bands").join(first, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")
     )
     heads = filled.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
@@ -262,11 +242,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = near.groupBy(F.col("doc_id").alias("a")).agg(F.max_by("best_doc_id", rank).alias("b"))
     found = _joined(found, _verified(near, texts))
 
-    sketches = heads.select("doc_id", "sketch").dropDuplicates(["doc_id"])
     mixed = _mixed_buckets(mixed.drop("component", "largest"), found).checkpoint()
     parities = texts.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_parities, "doc_id long, parity array<long>")
-    mixed = mixed.join(sketches, "doc_id").join(parities.dropDuplicates(["doc_id"]), "doc_id")
-    columns = ("doc_id", "n", "common", "component", "sketch", "parity")
+    mixed = mixed.join(parities.dropDuplicates(["doc_id"]), "doc_id")
+    columns = ("doc_id", "n", "common", "component", "parity")
     fewer = mixed.where("component != largest").select("bucket", *[F.col(c).alias(f"a_{c}") for c in columns])
     every = mixed.select("bucket", "largest", *[F.col(c).alias(f"b_{c}") for c in columns])
     across = (

@@ -100,6 +100,13 @@ def test_parity_maps_never_hide_a_link():
         assert differ / 2 <= flipped <= differ and (differ - flipped) % 2 == 0
 
 
+def test_pairs_are_ruled_out_by_their_shingles_alone(spark):
+    base = [0] * (near_duplicates.PARITY_BITS // 64)
+    rows = [(i, 100, base, 100, [(1 << flipped) - 1, *base[1:]]) for i, flipped in enumerate((0, 28, 29))]
+    pairs = spark.createDataFrame(rows, "id int, a_n long, a_parity array<long>, b_n long, b_parity array<long>")
+    assert [r["id"] for r in pairs.where(near_duplicates._near_enough("a_", "b_")).orderBy("id").collect()] == [0, 1]
+
+
 def test_exact_copies_keep_the_largest_id_even_if_hashes_collide(docs, no_docs, rows):
     same = defaultdict(list)
     for doc_id, text, *_ in rows:
