@@ -43,6 +43,14 @@ ITEM_CATALOG = StructType(
     ]
 )
 
+ITEM_PRICES = StructType(
+    [
+        StructField("item_id", LongType()),
+        StructField("valid_from", DateType()),
+        StructField("price_cents", LongType()),
+    ]
+)
+
 ITEM_LOOKUPS = StructType(
     [
         StructField("lookup_id", LongType()),
@@ -100,6 +108,7 @@ TABLES = {
     "basket_lines": BASKET_LINES,
     "stored_points": POINTS,
     "item_catalog": ITEM_CATALOG,
+    "item_prices": ITEM_PRICES,
     "item_lookups": ITEM_LOOKUPS,
     "request_log": REQUEST_LOG,
 }

@@ -33,6 +33,11 @@ def read_basket_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     return spark.read.text(paths).select(*_line_columns())
 
 
-def stream_basket_files(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def files_limit(files_per_batch: int | None) -> dict[str, int]:
+    """The file stream's option for at most so many new files in a batch; None sets no limit."""
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+
+def stream_basket_files(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """A stream of the lines of basket files as they land in ``landing_dir``."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing_dir).select(*_line_columns())
+    return spark.readStream.options(**files_limit(files_per_batch)).text(landing_dir).select(*_line_columns())

@@ -32,6 +32,10 @@ def item_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "item_catalog")
 
 
+def item_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "item_prices")
+
+
 def item_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "item_lookups")
 
@@ -75,6 +79,11 @@ def read_folders(spark: SparkSession, schema: str, path: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path in whatever storage its scheme names, for listing and small files."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

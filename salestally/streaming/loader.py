@@ -34,10 +34,13 @@ from salestally.operators import baskets
 from salestally.plans.loads import QUARANTINE_COLUMNS, path_exists
 from salestally.schemas import BASKET_LINES
 from salestally.sources import store
-from salestally.sources.files import stream_basket_files
+from salestally.sources.files import files_limit, stream_basket_files
 from salestally.sources.tables import read_folders
 
 
+_ATTEMPTS = "batch_id BIGINT, attempt STRING"
+
+
 def _ledger_schema() -> str:
     return "item_id BIGINT, quantity BIGINT, sale_date DATE, batch_id BIGINT"
 
@@ -77,6 +80,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path
             .partitionBy("batch_id")
             .parquet(f"{state_dir}/ledger")
         )
+        # Only now is the attempt complete; readers of the quarantine use no other.
+        spark.createDataFrame([(batch_id, attempt)], _ATTEMPTS).coalesce(1).write.mode("append").parquet(f"{state_dir}/attempts")
         classified.unpersist()
     finally:
         batch.unpersist()
@@ -112,11 +117,12 @@ def ledger_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The rejected lines of every processed batch, from one attempt per batch."""
+    """The rejected lines of every processed batch, from one completed attempt per batch."""
     rows = read_folders(
         spark, "source_file STRING, value STRING, reason STRING, attempt STRING, batch_id BIGINT", f"{state_dir}/quarantine"
     )
-    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    completed = spark.read.schema(_ATTEMPTS).parquet(f"{state_dir}/attempts")
+    first = completed.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return rows.join(first, ["batch_id", "attempt"], "left_semi").select(*QUARANTINE_COLUMNS, "batch_id")
 
 
@@ -126,14 +132,14 @@ def start_stream_load(
     store_path: str,
     state_dir: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
     landing_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the incremental load; the store at ``store_path`` must exist.
 
     ``available_now`` processes everything that has landed, in batches of
-    ``files_per_batch`` files, and stops; otherwise the query keeps running
+    ``files_per_batch`` files (None: all in one batch), and stops; otherwise the query keeps running
     and polls for new files. ``landing_format`` is ``"parquet"`` for landed
     lines already in the lines shape, or ``"text"`` for the raw JSON-lines
     basket files themselves.
@@ -143,7 +149,7 @@ def start_stream_load(
     elif landing_format == "parquet":
         source = (
             spark.readStream.schema(BASKET_LINES)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .options(**files_limit(files_per_batch))
             .parquet(landing_path)
         )
     else:
@@ -167,7 +173,7 @@ def run_stream_load(
     store_path: str,
     state_dir: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     landing_format: str = "parquet",
 ) -> None:
     """Process every landed file not yet seen, then stop."""

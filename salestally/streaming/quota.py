@@ -30,6 +30,7 @@ from salestally.functions.parsing import client_key
 from salestally.functions.time import MICROS_PER_MINUTE
 from salestally.operators.requests import QUOTA_LIMIT
 from salestally.schemas import REQUEST_LOG
+from salestally.sources.files import files_limit
 from salestally.sources.tables import read_folders
 
 _UPDATES_SCHEMA = "client STRING, endpoint STRING, window_start TIMESTAMP, n_requests BIGINT, batch_id BIGINT"
@@ -68,10 +69,10 @@ def run_quota_stream(
     updates_path: str,
     checkpoint_path: str,
     max_delay_minutes: int = 10,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> None:
     """Process every shipped log file not yet seen, then stop."""
-    source = spark.readStream.schema(REQUEST_LOG).option("maxFilesPerTrigger", files_per_batch).parquet(log_path)
+    source = spark.readStream.schema(REQUEST_LOG).options(**files_limit(files_per_batch)).parquet(log_path)
     query = (
         quota_counts(source, max_delay_minutes)
         .writeStream.outputMode("update")

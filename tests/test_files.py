@@ -9,10 +9,13 @@ from salestally.streaming import loader
 
 POINTS = "measurement STRING, item STRING, time TIMESTAMP, quantity BIGINT"
 
-# Invented daily files: Windows line ends, a blank line, a bad line and an empty basket.
-FILE_A = '{"id": 28, "products": [41, 17, 905]}\r\n{"id": 29, "products": [333, 72, 5]}\r\n\r\n{"id": 30, "products": [610, 72]}\r\n{"id": 31, "products": []}\r\n'
+# Made up for the tests: Windows line ends, a blank line, a bad line, an empty basket and items bought several times.
+FILE_A = (
+    '{"id": 5012, "products": []}\r\n\r\n{"products": [8800, 8800, 8800, 150], "id": 77}\r\n'
+    '{"id": 640, "products": [2]}\r\n{"Id": null, "products": [150, 31, 2, 9, 8800]}\r\n{"id": 77, "products": [31]}\r\n'
+)
 FILE_B = '{"Id": 7, "products": [7, 7]}\n{bad\n'
-FILE_C = '{"products": [41, 13]}\n'
+FILE_C = '{"products": [9, 64]}\n'
 
 
 def write(path, text):
@@ -27,7 +30,7 @@ def test_read_basket_files_gives_one_row_per_line(spark, scratch):
     lines = files.read_basket_files(spark, [f"{scratch}/land/a", f"{scratch}/land/b"])
     assert lines.columns == ["source_file", "value", "landed_at"]
     rows = lines.collect()
-    assert len(rows) == 7
+    assert len(rows) == 8
     assert {r["source_file"].rsplit("/", 1)[1] for r in rows} == {"20190207_transactions.json", "20190208_transactions.json"}
     assert sorted(r["value"] for r in rows if r["source_file"].endswith("20190207_transactions.json"))[0] == ""
     assert all(r["landed_at"] is not None for r in rows)
@@ -37,9 +40,9 @@ def test_load_files_counts_units_per_item_and_day(spark, scratch):
     write(f"{scratch}/land/a/20190207_transactions.json", FILE_A)
     write(f"{scratch}/land/b/20190208_transactions.json", FILE_B)
     path = f"{scratch}/store"
-    store.write_store(spark.createDataFrame([("sales_api", "72", utc(2019, 2, 7), 100), ("sales_api", "1", utc(2019, 2, 6), 5)], POINTS), path)
+    store.write_store(spark.createDataFrame([("sales_api", "31", utc(2019, 2, 7), 100), ("sales_api", "1", utc(2019, 2, 6), 5)], POINTS), path)
     loads.load_files(spark, [f"{scratch}/land/a", f"{scratch}/land/b"], path, f"{scratch}/q")
-    day7 = [("sales_api", str(i), utc(2019, 2, 7), n) for i, n in {41: 1, 17: 1, 905: 1, 333: 1, 72: 2, 5: 1, 610: 1}.items()]
+    day7 = [("sales_api", str(i), utc(2019, 2, 7), n) for i, n in {8800: 4, 150: 2, 2: 2, 31: 2, 9: 1}.items()]
     expected = day7 + [("sales_api", "7", utc(2019, 2, 8), 2), ("sales_api", "1", utc(2019, 2, 6), 5)]
     assert spark_rows(store.read_store(spark, path)) == spark_rows(spark.createDataFrame(expected, POINTS))
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{scratch}/q").collect())
@@ -48,7 +51,7 @@ def test_load_files_counts_units_per_item_and_day(spark, scratch):
 
 def test_stream_of_text_files_equals_a_batch_load(spark, scratch):
     landing = f"{scratch}/landing"
-    start = spark.createDataFrame([("sales_api", "41", utc(2019, 2, 7), 40)], POINTS)
+    start = spark.createDataFrame([("sales_api", "9", utc(2019, 2, 7), 40)], POINTS)
     streamed, batch = f"{scratch}/streamed", f"{scratch}/batch"
     store.write_store(start, streamed)
     store.write_store(start, batch)
@@ -61,5 +64,5 @@ def test_stream_of_text_files_equals_a_batch_load(spark, scratch):
     loads.load_files(spark, landing, batch, f"{scratch}/q")
     got = spark_rows(store.read_store(spark, streamed))
     assert got == spark_rows(store.read_store(spark, batch))
-    # Both feeds' files of 2019-02-07 are summed: 41 once in each.
-    assert got[("sales_api", "41", "2019-02-07T00:00:00", 2)] == 1
+    # Both feeds' files of 2019-02-07 are summed: item 9 once in each.
+    assert got[("sales_api", "9", "2019-02-07T00:00:00", 2)] == 1

@@ -16,17 +16,17 @@ POINTS = "measurement STRING, item STRING, time TIMESTAMP, quantity BIGINT"
 
 
 def deliveries():
-    # Invented deliveries: two feeds for 2019-02-07, one of them late, and a bad line.
+    # Made up for the tests: a late second feed for 2019-03-14, a bad line and a file without a date.
     return [
-        [("a/20190207_transactions.json", '{"products":[41,41,66]}', utc(2019, 2, 8, 5))],
-        [("a/20190208_transactions.json", '{"products":[41]}', utc(2019, 2, 9, 5)), ("a/20190208_transactions.json", "{bad", utc(2019, 2, 9, 5))],
-        [("b/20190207_transactions.json", '{"products":[41,29]}', utc(2019, 2, 20, 5))],
-        [("b/2019020_transactions.json", '{"products":[1]}', utc(2019, 2, 21, 5))],
+        [("n/20190314_transactions.json", '{"id":1,"products":[902,17,902,902]}', utc(2019, 3, 15, 4)), ("n/20190314_transactions.json", '{"products":[]}', utc(2019, 3, 15, 4))],
+        [("n/20190315_transactions.json", '{"products":[17]}', utc(2019, 3, 16, 4)), ("n/20190315_transactions.json", "{bad", utc(2019, 3, 16, 4))],
+        [("s/20190314_transactions.json", '{"products":[5,902]}', utc(2019, 3, 29, 4))],
+        [("s/2019031_transactions.json", '{"products":[1]}', utc(2019, 3, 30, 4))],
     ]
 
 
 def start_store(spark):
-    return spark.createDataFrame([("sales_api", "41", utc(2019, 2, 7), 40), ("sales_api", "66", utc(2019, 2, 6), 1)], POINTS)
+    return spark.createDataFrame([("sales_api", "902", utc(2019, 3, 14), 40), ("sales_api", "17", utc(2019, 3, 13), 1)], POINTS)
 
 
 def deliver(spark, landing, batch):
@@ -63,6 +63,9 @@ def test_stream_load_equals_batch_load_after_a_crash(spark, scratch, monkeypatch
     loader.run_stream_load(spark, landing, path, state, ckpt)
 
     assert spark_rows(store.read_store(spark, path)) == batch_result(spark, scratch)
+    # What an attempt wrote before it was cut off, with a name that sorts first.
+    cut_off = spark.createDataFrame([("n/x", "{bad", "malformed_json", "0", 1)], "source_file STRING, value STRING, reason STRING, attempt STRING, batch_id BIGINT")
+    cut_off.write.mode("append").partitionBy("batch_id").parquet(f"{state}/quarantine")
     reasons = sorted(r["reason"] for r in loader.stream_quarantine(spark, state).collect())
     assert reasons == ["bad_file_date", "malformed_json"]
 
