@@ -182,6 +182,16 @@ def item_tag_id(tag: Column | str) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def plain_item_tag(tag: Column | str) -> Column:
+    """The tag as a plain decimal integer: without blanks, plus sign, leading zeros or a fraction of zeros.
+
+    NULL for tags that are no such integer within 64 bits, such as ``None`` or ``12.5``.
+    """
+    col = F.col(tag) if isinstance(tag, str) else tag
+    digits = F.regexp_extract(col, r"^\s*([+-]?[0-9]+)(?:\.0+)?\s*$", 1)
+    return F.when(digits != "", digits.try_cast("bigint").cast("string"))
+
+
 def strip_blanks(text: Column | str) -> Column:
     """Remove surrounding white space (Spark's ``trim`` only removes spaces)."""
     col = F.col(text) if isinstance(text, str) else text

@@ -301,40 +301,6 @@ def invalid_points(points: DataFrame) -> DataFrame:
     )
 
 
-def quantity_at_request_time(lookups: DataFrame, live: DataFrame, days: int = 30) -> DataFrame:
-    """Answer each lookup as of its own request time: units in ``[requested_at - days, requested_at]``.
-
-    A range join done as an equi-join on (item, UTC day): each lookup is
-    expanded to the ``days + 1`` calendar days its window touches and joined
-    to the points of those days, with the exact instant bounds as the join
-    condition. The expansion is a fixed factor per lookup, never a product
-    of two groups.
-    """
-    # Elapsed time, not calendar days, which a change of the clocks would stretch.
-    low = F.timestamp_micros(F.unix_micros("requested_at") - F.lit(days * 86_400_000_000))
-    keys = lookups.select(
-        "lookup_id",
-        "item_id",
-        "requested_at",
-        F.explode(F.sequence(utc_date(low), utc_date("requested_at"))).alias("day"),
-    )
-    pts = with_day(live).select(
-        F.col("item_id").alias("_item"), F.col("day").alias("_day"), "time", "quantity"
-    )
-    cond = (
-        (keys["item_id"] == pts["_item"])
-        & (keys["day"] == pts["_day"])
-        & (pts["time"] >= low)
-        & (pts["time"] <= keys["requested_at"])
-    )
-    return (
-        keys.join(pts, cond, "left")
-        .groupBy("lookup_id", "item_id", "requested_at")
-        .agg(F.sum("quantity").cast("bigint").alias("quantity"))
-        .select("lookup_id", "item_id", "requested_at", "quantity", F.col("quantity").isNotNull().alias("found"))
-    )
-
-
 def store_freshness(points: DataFrame, as_of: datetime) -> DataFrame:
     """Per measurement: stored points, the latest point time and whole UTC days from it to ``as_of``.
 

@@ -496,6 +496,99 @@ SELECT sale_date, CAST(sum(n) AS BIGINT) AS units,
 FROM late GROUP BY 1
 """
 
+ANSWER_FROM_LOADED_STORE = BASKET_LINES_CLASSIFIED + """
+, incoming AS (
+  SELECT CAST(item_id AS VARCHAR) AS item, timezone('UTC', CAST(sale_date AS TIMESTAMP)) AS time, quantity FROM daily
+), loaded AS (
+  SELECT item, time, quantity FROM incoming
+  UNION ALL
+  SELECT item, time, quantity FROM stored_points s
+  WHERE measurement = 'sales_api_test' AND NOT EXISTS (SELECT 1 FROM incoming i WHERE i.item = s.item AND i.time = s.time)
+)
+SELECT CAST(regexp_extract(item, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS item_id, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM loaded
+WHERE regexp_matches(item, '^\\s*[+-]?[0-9]+\\s*$') AND time >= TIMESTAMPTZ '2024-11-24 12:00:00+00'
+GROUP BY 1
+"""
+
+# All distinct requests, with their place in the client's minute and the item they ask for.
+REPLAY_API_REQUESTS = LIVE_POINTS + "," + REQUESTS.strip().removeprefix("WITH") + """
+, asked AS (
+  SELECT *, row_number() OVER (PARTITION BY client, endpoint, minute ORDER BY ts, request_id) <= 60 AS allowed,
+         CASE WHEN endpoint = 'item' THEN TRY_CAST(regexp_extract(path, '^/item/([0-9]+)$', 1) AS BIGINT) END AS wanted
+  FROM requests
+), sold AS (
+  SELECT request_id, CAST(sum(quantity) AS BIGINT) AS quantity
+  FROM asked JOIN live ON wanted = item_id AND time <= ts AND epoch_us(time) >= epoch_us(ts) - 30 * 86400000000
+  GROUP BY 1
+), instants AS (
+  SELECT time AS instant, sum(count(*)) OVER (ORDER BY time) AS n FROM live GROUP BY time
+), listed AS (
+  SELECT request_id, n FROM asked ASOF LEFT JOIN instants ON ts >= instant
+)
+SELECT request_id,
+       CASE WHEN NOT allowed THEN 429 WHEN endpoint = 'itemlist' OR s.quantity IS NOT NULL THEN 200 ELSE 404 END AS status,
+       CASE WHEN allowed THEN s.quantity END AS quantity,
+       CASE WHEN allowed AND endpoint = 'itemlist' THEN CAST(coalesce(n, 0) AS BIGINT) END AS n_items
+FROM asked LEFT JOIN sold s USING (request_id) LEFT JOIN listed USING (request_id)
+"""
+
+ITEM_PRICE_REVENUE = LIVE_POINTS + """
+, sold AS (SELECT item_id, day, CAST(sum(quantity) AS BIGINT) AS quantity FROM live GROUP BY 1, 2),
+prices AS (SELECT DISTINCT item_id, valid_from, price_cents FROM item_prices)
+SELECT s.item_id, day, quantity, price_cents, quantity * price_cents AS revenue_cents
+FROM sold s ASOF LEFT JOIN prices p ON s.item_id = p.item_id AND s.day >= p.valid_from
+"""
+
+PRICE_CHANGE_EFFECT = LIVE_POINTS + """
+, prices AS (SELECT DISTINCT item_id, valid_from, price_cents FROM item_prices),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR lag(price_cents) OVER w IS DISTINCT FROM price_cents AS starts
+  FROM prices WINDOW w AS (PARTITION BY item_id ORDER BY valid_from)
+), periods AS (
+  SELECT item_id, valid_from, price_cents,
+         greatest(valid_from, DATE '2022-07-01') AS first_day,
+         least(coalesce(lead(valid_from) OVER (PARTITION BY item_id ORDER BY valid_from) - 1, DATE '2024-12-31'), DATE '2024-12-31') AS last_day
+  FROM marked WHERE starts
+), rated AS (
+  SELECT p.*, CASE WHEN last_day >= first_day THEN
+         (SELECT coalesce(sum(quantity), 0) FROM live l WHERE l.item_id = p.item_id AND l.day BETWEEN first_day AND last_day) / (last_day - first_day + 1) END AS units
+  FROM periods p
+), pairs AS (
+  SELECT item_id, valid_from, lag(price_cents) OVER w AS old_price_cents, price_cents AS new_price_cents,
+         CAST(lag(units) OVER w AS DOUBLE) AS old_daily_units, CAST(units AS DOUBLE) AS new_daily_units
+  FROM rated WINDOW w AS (PARTITION BY item_id ORDER BY valid_from)
+)
+SELECT * FROM pairs
+WHERE old_price_cents IS NOT NULL AND new_price_cents IS NOT NULL AND old_daily_units IS NOT NULL AND new_daily_units IS NOT NULL
+"""
+
+CUSTOMER_RFM_SCORES = BASKET_LINES_CLASSIFIED + """
+, visits AS (
+  SELECT row_number() OVER () AS visit, customer_id, sale_date, products FROM accepted WHERE customer_id IS NOT NULL AND len(products) > 0
+), bought AS (SELECT customer_id, sale_date, unnest(products) AS item_id FROM visits),
+prices AS (SELECT DISTINCT item_id, valid_from, price_cents FROM item_prices),
+spent AS (
+  SELECT customer_id, coalesce(sum(price_cents), 0) AS cents
+  FROM bought b ASOF LEFT JOIN prices p ON b.item_id = p.item_id AND b.sale_date >= p.valid_from GROUP BY 1
+), customers AS (
+  SELECT customer_id, max(sale_date) AS last_sale, count(*) AS n_baskets, CAST(any_value(cents) AS BIGINT) AS spend_cents
+  FROM visits JOIN spent USING (customer_id) GROUP BY 1
+)
+SELECT customer_id, last_sale, n_baskets, spend_cents,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_sale) - 1) // count(*) OVER () AS INT) AS r_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY n_baskets) - 1) // count(*) OVER () AS INT) AS f_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend_cents) - 1) // count(*) OVER () AS INT) AS m_score
+FROM customers
+"""
+
+REPAIR_STORED_POINTS = """
+SELECT measurement, CAST(TRY_CAST(regexp_extract(item, '^\\s*([+-]?[0-9]+)(\\.0+)?\\s*$', 1) AS BIGINT) AS VARCHAR) AS item,
+       timezone('UTC', CAST(CAST(time AT TIME ZONE 'UTC' AS DATE) AS TIMESTAMP)) AS time, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM stored_points WHERE regexp_matches(item, '^\\s*[+-]?[0-9]+(\\.0+)?\\s*$')
+GROUP BY 1, 2, 3
+"""
+
 BY_NAME = {
     "extract_transactions": EXTRACT_TRANSACTIONS,
     "reject_transactions": REJECT_TRANSACTIONS,
@@ -558,4 +651,10 @@ BY_NAME = {
     "item_type_mix_by_feed": ITEM_TYPE_MIX_BY_FEED,
     "lookup_hit_rate_by_day": LOOKUP_HIT_RATE_BY_DAY,
     "late_units_by_day": LATE_UNITS_BY_DAY,
+    "answer_from_loaded_store": ANSWER_FROM_LOADED_STORE,
+    "replay_api_requests": REPLAY_API_REQUESTS,
+    "item_price_revenue": ITEM_PRICE_REVENUE,
+    "price_change_effect": PRICE_CHANGE_EFFECT,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES,
+    "repair_stored_points": REPAIR_STORED_POINTS,
 }

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.functions.time import utc_date, utc_midnight
-from salestally.operators import baskets, itemsets, points, requests, series, sketches
+from salestally.operators import baskets, customers, itemsets, lookups, points, prices, requests, series, sketches
 from salestally.sources import tables
 
 # The instant the bundled reports are evaluated at.
@@ -23,6 +23,7 @@ DEFAULT_AS_OF = datetime(2024, 12, 24, 12, 0, tzinfo=timezone.utc)
 # Calendar covered by the daily basket feeds.
 FEED_FIRST_DAY = date(2023, 1, 1)
 FEED_LAST_DAY = date(2024, 12, 31)
+STORE_FIRST_DAY = date(2022, 7, 1)
 
 
 def _live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +247,7 @@ def item_lookup_batch(spark: SparkSession, tables_dir: str, as_of: datetime = DE
 
 
 def item_lookup_at_request_time(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
-    return points.quantity_at_request_time(tables.item_lookups(spark, tables_dir), _live(spark, tables_dir), days)
+    return lookups.quantity_at_request_time(tables.item_lookups(spark, tables_dir), _live(spark, tables_dir), days)
 
 
 def lookup_hit_rate_by_day(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
@@ -254,6 +255,19 @@ def lookup_hit_rate_by_day(spark: SparkSession, tables_dir: str, days: int = 30)
     return points.lookup_hit_rate_by_day(item_lookup_at_request_time(spark, tables_dir, days))
 
 
+def item_price_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, price and revenue of every item on every day it sold."""
+    return prices.item_price_revenue(points.item_day_totals(_live(spark, tables_dir)), tables.item_prices(spark, tables_dir))
+
+
+def price_change_effect(
+    spark: SparkSession, tables_dir: str, first_day: date = STORE_FIRST_DAY, last_day: date = FEED_LAST_DAY
+) -> DataFrame:
+    """Mean daily units before and after each price change, over the days that the store covers."""
+    daily = points.item_day_totals(points.on_days(_live(spark, tables_dir), first_day, last_day))
+    return prices.price_change_effect(daily, tables.item_prices(spark, tables_dir), first_day, last_day)
+
+
 def _type_totals(spark: SparkSession, tables_dir: str, totals: DataFrame) -> DataFrame:
     return points.quantity_by_item_type(totals, tables.item_catalog(spark, tables_dir))
 
@@ -402,6 +416,17 @@ def load_vs_store_diff(
     return both.where(F.col("loaded") != F.col("stored"))
 
 
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's last sale, baskets and spending, each scored from 1 to 5 against all others."""
+    return customers.rfm_scores(customers.customer_values(_transactions(spark, tables_dir), tables.item_prices(spark, tables_dir)))
+
+
+def recommend_items(spark: SparkSession, tables_dir: str, as_of: date = date(2024, 12, 1), k: int = 10) -> DataFrame:
+    """Ten items for every customer who bought before ``as_of``, none of them bought so far."""
+    known = _transactions(spark, tables_dir).where(F.col("sale_date") < F.lit(as_of))
+    return customers.recommend_items(known, k)
+
+
 # ---------------------------------------------------------------- request log
 
 
@@ -413,6 +438,11 @@ def request_quota(spark: SparkSession, tables_dir: str, limit: int = requests.QU
     return requests.request_quota(_requests(spark, tables_dir), limit)
 
 
+def replay_api_requests(spark: SparkSession, tables_dir: str, limit: int = requests.QUOTA_LIMIT, days: int = 30) -> DataFrame:
+    """The status and answer that the service owed each logged request, quota included."""
+    return lookups.replay_requests(_requests(spark, tables_dir), _live(spark, tables_dir), limit, days)
+
+
 def throttled_clients(spark: SparkSession, tables_dir: str, limit: int = requests.QUOTA_LIMIT) -> DataFrame:
     return requests.throttled_clients(_requests(spark, tables_dir), limit)
 

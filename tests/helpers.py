@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["basket_lines", "stored_points", "item_catalog", "item_lookups", "request_log"]
+TABLES = ["basket_lines", "stored_points", "item_catalog", "item_prices", "item_lookups", "request_log"]
 
 
 def norm(v):

@@ -4,6 +4,7 @@ from datetime import date
 
 from helpers import utc
 from salestally import schemas
+from salestally.operators import lookups as item_lookups
 from salestally.operators import points
 from salestally.plans import reports
 
@@ -85,7 +86,7 @@ def test_request_time_lookup_bounds(spark):
         [(1, 1, utc(2024, 1, 31)), (2, 1, utc(2024, 1, 31, 0, 0, 1)), (3, 1, utc(2023, 12, 31)), (4, 2, utc(2024, 1, 31))],
         "lookup_id BIGINT, item_id BIGINT, requested_at TIMESTAMP",
     )
-    got = {r["lookup_id"]: (r["quantity"], r["found"]) for r in points.quantity_at_request_time(lookups, live).collect()}
+    got = {r["lookup_id"]: (r["quantity"], r["found"]) for r in item_lookups.quantity_at_request_time(lookups, live).collect()}
     # 30 x 24 h before 2024-01-31 00:00 is 2024-01-01 00:00, inclusive.
     assert got == {1: (12, True), 2: (7, True), 3: (None, False), 4: (None, False)}
 
