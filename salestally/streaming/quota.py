@@ -1,4 +1,4 @@
-"""Live quota counters over the request log, with Structured Streaming.
+"""Live quota counters and decisions over the request log, with Structured Streaming.
 
 The log is read as a stream of Parquet files in shipping order. For each
 client (trimmed, lower-cased), route and whole UTC minute the job counts
@@ -23,8 +23,13 @@ checkpoint, so a stopped job resumes without counting anything twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salestally.functions.parsing import client_key
 from salestally.functions.time import MICROS_PER_MINUTE
@@ -36,14 +41,16 @@ from salestally.sources.tables import read_folders
 _UPDATES_SCHEMA = "client STRING, endpoint STRING, window_start TIMESTAMP, n_requests BIGINT, batch_id BIGINT"
 
 
-def quota_counts(log: DataFrame, max_delay_minutes: int = 10) -> DataFrame:
-    """Streaming counts of distinct, timely requests per (client, endpoint, minute)."""
+def timely_requests(log: DataFrame, max_delay_minutes: int = 10) -> DataFrame:
+    """The log's distinct requests that were shipped in time, as a stream with a watermark on ``ts``."""
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     timely = log.where(delay <= F.lit(max_delay_minutes * MICROS_PER_MINUTE))
-    deduped = timely.withWatermark("ts", f"{max_delay_minutes + 1} minutes").dropDuplicatesWithinWatermark(
-        ["request_id"]
-    )
-    return deduped.groupBy(
+    return timely.withWatermark("ts", f"{max_delay_minutes + 1} minutes").dropDuplicatesWithinWatermark(["request_id"])
+
+
+def quota_counts(log: DataFrame, max_delay_minutes: int = 10) -> DataFrame:
+    """Streaming counts of distinct, timely requests per (client, endpoint, minute)."""
+    return timely_requests(log, max_delay_minutes).groupBy(
         client_key("client").alias("client"), "endpoint", F.window("ts", "1 minute").alias("w")
     ).agg(F.count(F.lit(1)).alias("n_requests"))
 
@@ -63,6 +70,63 @@ def _write_updates(batch: DataFrame, batch_id: int, updates_path: str) -> None:
     )
 
 
+def quota_decisions(log: DataFrame, limit: int = QUOTA_LIMIT, max_delay_minutes: int = 10) -> DataFrame:
+    """``request_id, allowed`` for each distinct, timely request, decided in the batch that brings it.
+
+    Of each client, route and UTC minute of ``ts``, the first ``limit`` requests in
+    order of ``received_at`` and ``request_id`` are allowed. Only their number is
+    kept, so a decision never changes, and it is forgotten once the watermark has
+    passed the minute and no request of it can come any more.
+    """
+    minute = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_MINUTE)).alias("minute")
+
+    def decide(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        used = state.get[0] if state.exists else 0
+        rows = pd.concat(list(chunks)).sort_values(["received", "request_id"])
+        rows["allowed"] = range(used, used + len(rows))
+        rows["allowed"] = rows["allowed"] < limit
+        state.update((min(limit, used + len(rows)),))
+        # The time-out must lie ahead of the watermark.
+        state.setTimeoutTimestamp(max((int(key[2]) + 1) * 60_000, state.getCurrentWatermarkMs() + 1))
+        yield rows[["request_id", "allowed"]]
+
+    rows = timely_requests(log, max_delay_minutes).select(
+        client_key("client").alias("client"), "endpoint", minute, "request_id", F.unix_micros("received_at").alias("received"), "ts"
+    )
+    return rows.groupBy("client", "endpoint", "minute").applyInPandasWithState(
+        decide, "request_id BIGINT, allowed BOOLEAN", "used INT", "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def _log_stream(spark: SparkSession, log_path: str, files_per_batch: int | None) -> DataFrame:
+    return spark.readStream.schema(REQUEST_LOG).options(**files_limit(files_per_batch)).parquet(log_path)
+
+
+def run_quota_enforcement(
+    spark: SparkSession,
+    log_path: str,
+    decisions_path: str,
+    checkpoint_path: str,
+    limit: int = QUOTA_LIMIT,
+    max_delay_minutes: int = 10,
+    files_per_batch: int | None = 1,
+) -> None:
+    """Decide every shipped request not yet seen, then stop. Files must arrive in order of ``received_at``."""
+    decisions = quota_decisions(_log_stream(spark, log_path, files_per_batch), limit, max_delay_minutes)
+    # The file sink lists each batch once, so a batch that runs again leaves no second decision.
+    query = decisions.writeStream.format("parquet").option("path", decisions_path).option("checkpointLocation", checkpoint_path)
+    _finish(query.trigger(availableNow=True).start())
+
+
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_quota_stream(
     spark: SparkSession,
     log_path: str,
@@ -72,18 +136,15 @@ def run_quota_stream(
     files_per_batch: int | None = 1,
 ) -> None:
     """Process every shipped log file not yet seen, then stop."""
-    source = spark.readStream.schema(REQUEST_LOG).options(**files_limit(files_per_batch)).parquet(log_path)
     query = (
-        quota_counts(source, max_delay_minutes)
+        quota_counts(_log_stream(spark, log_path, files_per_batch), max_delay_minutes)
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: _write_updates(df, batch_id, updates_path))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    _finish(query)
 
 
 def current_quota_counts(spark: SparkSession, updates_path: str, limit: int = QUOTA_LIMIT) -> DataFrame:
