@@ -83,7 +83,11 @@ def file_sale_date(path: Column | str) -> Column:
 
 
 def _wrapped(value: Column, sentinel: int) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f",{sentinel}]")))
+    # The parser refuses numbers of over 1,000 digits, even in keys that nobody reads. Cut to
+    # 100 digits they are still numbers, and still too large for an item or a customer.
+    long_numbers = F.length(value) > 1000
+    short = F.when(long_numbers, F.regexp_replace(value, "([0-9]{100})[0-9]+", "$1")).otherwise(value)
+    return F.try_parse_json(F.concat(F.lit("["), short, F.lit(f",{sentinel}]")))
 
 
 def _closes_at_sentinel(wrapped: Column, sentinel: int) -> Column:

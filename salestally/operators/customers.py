@@ -116,3 +116,19 @@ def recommend_items(transactions: DataFrame, k: int = 10, groups: int = GROUPS)
     new = looked_at.join(ranked, ["segment", "place"]).join(bought.select("customer_id", "item_id"), ["customer_id", "item_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     return new.withColumn("rank", rank).where(F.col("rank") <= k).select("customer_id", "rank", "item_id")
+
+
+def customer_retention(transactions: DataFrame) -> DataFrame:
+    """Per month of a customer's first basket and month since: how many of them bought, their share and their units.
+
+    Returns ``cohort, months_later, n_customers, share, n_units``. Baskets are
+    combined per customer and month first, so a customer has no more rows than the calendar has months.
+    """
+    baskets = transactions.where(F.col("customer_id").isNotNull() & (F.size("products") > 0))
+    months = baskets.groupBy("customer_id", F.trunc("sale_date", "month").alias("month")).agg(F.sum(F.size("products")).alias("units"))
+    placed = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    later = F.months_between("month", "cohort").cast("int").alias("months_later")
+    counts = placed.groupBy("cohort", later).agg(F.count(F.lit(1)).alias("n_customers"), F.sum("units").cast("bigint").alias("n_units"))
+    # In its first month, every customer of a cohort has bought.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "months_later", "n_customers", (F.col("n_customers").cast("double") / size).alias("share"), "n_units")

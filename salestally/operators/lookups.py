@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestally.functions.parsing import item_path_id
-from salestally.functions.time import MICROS_PER_DAY, utc_date
+from salestally.functions.time import MICROS_PER_DAY, utc_date, utc_midnight
 from salestally.operators.requests import QUOTA_LIMIT, request_quota
 
 _MICROS_PER_HOUR = MICROS_PER_DAY // 24
@@ -129,3 +129,35 @@ def replay_requests(requests: DataFrame, live: DataFrame, limit: int = QUOTA_LIM
         .unionByName(lists.select("request_id", F.lit(200).alias("status"), none.alias("quantity"), "n_items"))
         .unionByName(others.select("request_id", F.when(F.col("allowed"), 404).otherwise(429).alias("status"), none.alias("quantity"), none.alias("n_items")))
     )
+
+
+def incomplete_answers(lookups: DataFrame, landed: DataFrame, days: int = 30) -> DataFrame:
+    """Lookups answered before all earlier sales had landed, with the answer then and the complete one.
+
+    ``landed(item_id, sale_date, landed_at, quantity)`` holds the units of the
+    landed files. A lookup counts sales of the days before its own, back to
+    ``days`` x 24 hours before it. Units can only be missing from lookups between
+    the end of their sale date and their landing, so each is compared with the
+    lookups of those days alone, which are few unless a file is very late.
+    """
+    units = landed.groupBy("item_id", "sale_date", "landed_at").agg(F.sum("quantity").alias("quantity"))
+    missing = units.select("item_id", "sale_date", "landed_at", "quantity", F.date_add("sale_date", 1).alias("_from"), utc_date("landed_at").alias("_to"))
+    missing = missing.where("_from <= _to").select(F.col("item_id").alias("_item"), "sale_date", "landed_at", "quantity", F.explode(F.sequence("_from", "_to")).alias("_day"))
+    asked = lookups.select("lookup_id", "item_id", "requested_at").withColumn("_low", F.timestamp_micros(F.unix_micros("requested_at") - F.lit(days * MICROS_PER_DAY)))
+    late = asked.join(
+        missing,
+        (F.col("item_id") == F.col("_item"))
+        & (utc_date("requested_at") == F.col("_day"))
+        & (F.col("landed_at") > F.col("requested_at"))
+        & (utc_midnight("sale_date") >= F.col("_low")),
+    )
+    misled = late.groupBy("lookup_id", "item_id", "requested_at", "_low").agg(F.sum("quantity").alias("_late"), F.max("landed_at").alias("complete_at"))
+
+    sales = units.select("item_id", utc_midnight("sale_date").alias("time"), "quantity")
+    last_month = sales.agg(F.max(_month(F.col("time")))).first()[0] or 0
+    totals = monthly_running_totals(sales, last_month)
+    ends = _add_totals(misled, totals, last_month, utc_midnight(utc_date("requested_at")), False, "_end")
+    both = _add_totals(ends, totals, last_month, F.col("_low"), False, "_start")
+    complete = (F.col("_end_units") - F.col("_start_units")).cast("bigint")
+    answered = F.nullif(complete - F.col("_late"), F.lit(0)).cast("bigint")
+    return both.select("lookup_id", "item_id", "requested_at", answered.alias("answered"), complete.alias("complete"), "complete_at")

@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,3 +69,47 @@ def heavy_items(units: DataFrame, min_share: float = 0.01) -> DataFrame:
         .where(F.col("est") >= F.lit(min_share) * F.col("_u"))
         .select("item_id", F.col("est").cast("bigint").alias("est"))
     )
+
+
+#: Days are merged in blocks of these sizes, so that a year is read from some twenty summaries.
+BLOCKS = (64, 8, 1)
+
+
+def store_daily_customers(transactions: DataFrame, path: str) -> None:
+    """Append a summary of the customers of each sale date in ``transactions``.
+
+    A date may have several summaries: merging them counts every customer once,
+    so late files just add one, and loading a file twice changes nothing.
+    """
+    seen = transactions.where("customer_id is not null").groupBy("sale_date")
+    seen.agg(F.hll_sketch_agg("customer_id", HLL_LG_CONFIG_K).alias("customers")).write.mode("append").parquet(path)
+
+
+def _cover(first: int, last: int, sizes: tuple[int, ...] = BLOCKS) -> list[tuple[int, int]]:
+    """``(size, number)`` of the fewest blocks that cover the days from ``first`` to ``last``."""
+    if first > last:
+        return []
+    size = sizes[0]
+    start, end = -(-first // size), (last + 1) // size
+    if start >= end:
+        return _cover(first, last, sizes[1:])
+    inner = [(size, number) for number in range(start, end)]
+    return inner + _cover(first, start * size - 1, sizes[1:]) + _cover(end * size, last, sizes[1:])
+
+
+def active_customers(daily: DataFrame, windows: tuple[int, ...] = (7, 30, 365), dates: list[date] | None = None) -> DataFrame:
+    """Estimated distinct customers of the ``windows`` days up to each date: ``sale_date, n_days, n_customers``.
+
+    ``daily`` holds the summaries of :func:`store_daily_customers`. ``dates``
+    are all dates with a summary unless given; their number is bounded by the calendar.
+    """
+    spark = daily.sparkSession
+    by_day = daily.select(F.unix_date("sale_date").alias("day"), "customers")
+    if dates is None:
+        dates = [r["sale_date"] for r in daily.select("sale_date").distinct().collect()]
+    sized = by_day.select(F.explode(F.array(*map(F.lit, BLOCKS))).alias("size"), "day", "customers")
+    blocks = sized.groupBy("size", F.floor(F.col("day") / F.col("size")).alias("number")).agg(F.hll_union_agg("customers").alias("customers"))
+    wanted = [(day, n, size, number) for day in dates for n in windows for size, number in _cover((day - date(1970, 1, 1)).days - n + 1, (day - date(1970, 1, 1)).days)]
+    asked = spark.createDataFrame(wanted, "sale_date DATE, n_days INT, size INT, number BIGINT")
+    merged = asked.join(blocks, ["size", "number"]).groupBy("sale_date", "n_days").agg(F.hll_union_agg("customers").alias("customers"))
+    return merged.select("sale_date", "n_days", F.hll_sketch_estimate("customers").alias("n_customers"))

@@ -589,6 +589,58 @@ FROM stored_points WHERE regexp_matches(item, '^\\s*[+-]?[0-9]+(\\.0+)?\\s*$')
 GROUP BY 1, 2, 3
 """
 
+MAINTAIN_PERIOD_TOTALS = BASKET_LINES_CLASSIFIED + """
+, incoming AS (
+  SELECT CAST(item_id AS VARCHAR) AS item, timezone('UTC', CAST(sale_date AS TIMESTAMP)) AS time, quantity FROM daily
+), loaded AS (
+  SELECT item, time, quantity FROM incoming
+  UNION ALL
+  SELECT item, time, quantity FROM stored_points s
+  WHERE measurement = 'sales_api' AND NOT EXISTS (SELECT 1 FROM incoming i WHERE i.item = s.item AND i.time = s.time)
+), live AS (
+  SELECT CAST(regexp_extract(item, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS item_id,
+         CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, quantity
+  FROM loaded WHERE regexp_matches(item, '^\\s*[+-]?[0-9]+\\s*$')
+), periods AS (SELECT unnest(['day', 'month', 'year']) AS period)
+SELECT item_id, period, CAST(date_trunc(period, day) AS DATE) AS period_start, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM live, periods GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_RETENTION = BASKET_LINES_CLASSIFIED + """
+, bought AS (
+  SELECT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, len(products) AS n
+  FROM accepted WHERE customer_id IS NOT NULL AND len(products) > 0
+), placed AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM bought),
+sizes AS (SELECT cohort, count(DISTINCT customer_id) AS size FROM placed GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INT) AS months_later, count(DISTINCT customer_id) AS n_customers,
+       count(DISTINCT customer_id) / any_value(size) AS share, CAST(sum(n) AS BIGINT) AS n_units
+FROM placed JOIN sizes USING (cohort) GROUP BY 1, 2
+"""
+
+INCOMPLETE_ANSWERS = BASKET_LINES_CLASSIFIED + """
+, landed AS (
+  SELECT item_id, sale_date, timezone('UTC', CAST(sale_date AS TIMESTAMP)) AS start, landed_at, count(*) AS n
+  FROM (SELECT unnest(products) AS item_id, sale_date, landed_at FROM classified WHERE reason IS NULL) GROUP BY ALL
+)
+SELECT lookup_id, l.item_id, requested_at, CAST(sum(n) FILTER (WHERE landed_at <= requested_at) AS BIGINT) AS answered,
+       CAST(sum(n) AS BIGINT) AS complete, max(landed_at) AS complete_at
+FROM item_lookups l JOIN landed u ON l.item_id = u.item_id AND sale_date < CAST(requested_at AT TIME ZONE 'UTC' AS DATE)
+ AND epoch_us(start) >= epoch_us(requested_at) - 30 * 86400000000
+GROUP BY 1, 2, 3 HAVING max(landed_at) > requested_at
+"""
+
+WITHDRAW_FILE = BASKET_LINES_CLASSIFIED + """
+, withdrawn AS (SELECT source_file AS f FROM basket_lines GROUP BY 1 ORDER BY count(*) DESC, f LIMIT 1),
+others AS (
+  SELECT 'sales_api' AS measurement, CAST(item_id AS VARCHAR) AS item, timezone('UTC', CAST(sale_date AS TIMESTAMP)) AS time, count(*) AS quantity
+  FROM (SELECT sale_date, unnest(products) AS item_id FROM accepted WHERE source_file <> (SELECT f FROM withdrawn)) GROUP BY ALL
+)
+SELECT * FROM others
+UNION ALL
+SELECT measurement, item, time, quantity FROM stored_points s
+WHERE NOT EXISTS (SELECT 1 FROM others o WHERE o.measurement = s.measurement AND o.item = s.item AND o.time = s.time)
+"""
+
 BY_NAME = {
     "extract_transactions": EXTRACT_TRANSACTIONS,
     "reject_transactions": REJECT_TRANSACTIONS,
@@ -657,4 +709,8 @@ BY_NAME = {
     "price_change_effect": PRICE_CHANGE_EFFECT,
     "customer_rfm_scores": CUSTOMER_RFM_SCORES,
     "repair_stored_points": REPAIR_STORED_POINTS,
+    "maintain_period_totals": MAINTAIN_PERIOD_TOTALS,
+    "customer_retention": CUSTOMER_RETENTION,
+    "incomplete_answers": INCOMPLETE_ANSWERS,
+    "withdraw_file": WITHDRAW_FILE,
 }

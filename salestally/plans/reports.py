@@ -421,6 +421,25 @@ def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.rfm_scores(customers.customer_values(_transactions(spark, tables_dir), tables.item_prices(spark, tables_dir)))
 
 
+def active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated weekly, monthly and yearly active customers at every sale date, from summaries of each date."""
+    path = f"{tables.new_work_dir(spark, 'active-customers')}/daily"
+    sketches.store_daily_customers(_transactions(spark, tables_dir), path)
+    return sketches.active_customers(spark.read.parquet(path))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the customers won in each month still buy in later months, and how much."""
+    return customers.customer_retention(_transactions(spark, tables_dir))
+
+
+def incomplete_answers(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Item lookups answered while earlier sales had not landed yet, with the answer then and the complete one."""
+    accepted = baskets.accepted(_classified(spark, tables_dir))
+    units = accepted.select(F.explode("products").alias("item_id"), "sale_date", "landed_at", F.lit(1).alias("quantity"))
+    return lookups.incomplete_answers(tables.item_lookups(spark, tables_dir), units, days)
+
+
 def recommend_items(spark: SparkSession, tables_dir: str, as_of: date = date(2024, 12, 1), k: int = 10) -> DataFrame:
     """Ten items for every customer who bought before ``as_of``, none of them bought so far."""
     known = _transactions(spark, tables_dir).where(F.col("sale_date") < F.lit(as_of))

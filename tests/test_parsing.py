@@ -178,3 +178,11 @@ def test_duplicate_key_setting_is_restored(spark):
     before = spark.conf.get(key, None)
     baskets.classify(spark, spark.createDataFrame([(GOOD_FILE, "{}")], "source_file STRING, value STRING"))
     assert spark.conf.get(key, None) == before
+
+
+def test_very_long_numbers_in_other_keys_do_not_reject_a_line(spark):
+    long = "7" * 1100
+    values = [f'{{"ref": {long}, "products": [5]}}', f'{{"ref": -0.{long}, "id": 3, "products": []}}', f'{{"products": [{long}]}}', f'{{"products": [5]}} {long}', f'{{"ref": 0{long}, "products": [5]}}']
+    lines = spark.createDataFrame([("f/20240105_transactions.json", v) for v in values], "source_file STRING, value STRING")
+    got = {r["value"]: r["reason"] for r in baskets.classify(spark, lines).collect()}
+    assert [got[v] for v in values] == [None, None, "invalid_products", "malformed_json", "malformed_json"]

@@ -3,14 +3,22 @@
 import pytest
 
 from helpers import duck_rows, spark_rows
-from salestally.plans import loads, reference_sql, reports
+from salestally.plans import loads, reference_sql, reports, totals, withdrawals
 
 FAST = sorted(n for n in reference_sql.BY_NAME if hasattr(reports, n))
-LOADS = ["load_daily_sales", "load_single_file", "backfill_daily_sales", "reject_transactions"]
+LOADS = [
+    "load_daily_sales",
+    "load_single_file",
+    "backfill_daily_sales",
+    "reject_transactions",
+    "answer_from_loaded_store",
+    "repair_stored_points",
+    "maintain_period_totals",
+]
 
 
 def _job(name):
-    return getattr(reports, name, None) or getattr(loads, name)
+    return next(getattr(module, name) for module in (reports, loads, totals) if hasattr(module, name))
 
 
 @pytest.mark.parametrize("name", FAST)
@@ -23,7 +31,7 @@ def test_report_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["extract_transactions", "reject_transactions", "load_file_report", "invalid_points", "client_sessions", "store_freshness", "repeat_customers_by_month", "item_type_mix_by_feed", "lookup_hit_rate_by_day"],
+    ["extract_transactions", "reject_transactions", "load_file_report", "invalid_points", "client_sessions", "store_freshness", "repeat_customers_by_month", "item_type_mix_by_feed", "lookup_hit_rate_by_day", "replay_api_requests", "item_price_revenue", "price_change_effect", "customer_rfm_scores", "repair_stored_points"],
 )
 def test_odd_rows_match_reference_sql(spark, data_root, name):
     odd = f"{data_root}/odd"
@@ -38,3 +46,8 @@ def test_load_matches_reference_sql(spark, sf001, name):
     cols, expected = duck_rows(sf001, reference_sql.BY_NAME[name])
     assert got.columns == cols
     assert spark_rows(got) == expected
+
+
+def test_withdrawn_file_matches_reference_sql(spark, sf001):
+    _, expected = duck_rows(sf001, reference_sql.WITHDRAW_FILE)
+    assert spark_rows(withdrawals.withdraw_largest_file(spark, sf001)) == expected

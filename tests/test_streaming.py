@@ -89,3 +89,21 @@ def test_quota_stream_counts_timely_distinct_requests(spark, scratch):
     assert got == {("1.2.3.4", "item", 0): (60, 0), ("1.2.3.4", "item", 1): (10, 0), (None, "itemlist", 3): (1, 0)}
     late = [r["request_id"] for r in requests.late_log_rows(requests.distinct_requests(spark.createDataFrame(rows, LOG))).collect()]
     assert late == [70]
+
+
+def test_quota_decisions_do_not_depend_on_deliveries_or_restarts(spark, scratch):
+    # Made-up requests: one client over its quota, with a late one, copies and one that comes out of order.
+    base = utc(2024, 3, 1, 12)
+    rows = [(i, base + timedelta(milliseconds=700 * i), "c" if i % 2 else " C", "item", "/item/1", base + timedelta(milliseconds=700 * i + 5)) for i in range(80)]
+    rows += [rows[4], (100, base, "c", "item", "/item/1", base + timedelta(minutes=5)), (101, base, "c", "item", "/item/1", base + timedelta(minutes=30)), (102, base, None, "item", "/x", base)]
+    rows.sort(key=lambda r: (r[5], r[0]))
+    expected = {i: i < 60 for i in range(80)} | {100: False, 102: True}
+    for cuts in ([len(rows)], [5, 61, len(rows)]):
+        log, decided, ckpt = (f"{scratch}/{n}{len(cuts)}" for n in ("log", "decided", "ckpt"))
+        start = 0
+        for end in cuts:
+            spark.createDataFrame(rows[start:end], LOG).coalesce(1).write.mode("append").parquet(log)
+            quota.run_quota_enforcement(spark, log, decided, ckpt)
+            start = end
+        got = spark.read.schema("request_id BIGINT, allowed BOOLEAN").parquet(decided).collect()
+        assert len(got) == len(expected) and {r["request_id"]: r["allowed"] for r in got} == expected
