@@ -30,7 +30,8 @@ def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
 
     Labels are counted over all rows; then each label keeps the rows whose
     hashed ``doc_id`` falls under its share, so no group is sorted or gathered.
+    The counts, one row per label, go to all tasks: a model of each label does so too.
     """
     counts = rows.groupBy(label).agg(F.count("*").alias("_rows"))
     share = (F.xxhash64("doc_id", F.lit("sample")).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52)))
-    return rows.join(counts, label).where(share * F.col("_rows") < per_label).drop("_rows")
+    return rows.join(F.broadcast(counts), label).where(share * F.col("_rows") < per_label).drop("_rows")

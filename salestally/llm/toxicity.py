@@ -136,7 +136,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = bounded_sample(labels, "toxic", DOCS_PER_CLASS)
-    rows = id_and_text(docs).where("text is not null").join(chosen, "doc_id").select("text", "toxic").checkpoint()
+    # The sample holds about DOCS_PER_CLASS ids of each class at any size of the corpus, so all tasks get it and no text is moved.
+    rows = id_and_text(docs).where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
     every, used = ({r["toxic"]: r["count"] for r in x.groupBy("toxic").count().collect()} for x in (labels, rows))
     stems = choose_stems(rows, used[1], every[0] / used[0] / (every[1] / used[1])) if len(used) == 2 else []
     stems += [word for word in INSULTS if not any(word.startswith(s) for s in stems)]
