@@ -115,13 +115,13 @@ def _once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def classify_basket_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Add ``sale_date``, ``customer_id``, ``products`` and ``reason`` to lines.
+def read_basket_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Add ``sale_date``, ``customer_id``, ``products`` and ``fault`` to lines.
 
     ``lines`` needs ``source_file`` and ``value``; other columns pass through.
-    ``reason`` is NULL for an accepted line and otherwise the first failed
-    test: bad file date, then malformed JSON, then invalid products. Only
-    accepted lines keep ``customer_id`` and ``products``.
+    ``fault`` is NULL for a line whose text holds a basket, whatever its file's
+    name, and otherwise the first failed test: malformed JSON, then invalid
+    products. Only lines without a fault have ``customer_id`` and ``products``.
     """
     value = F.col("value")
     with duplicate_keys_allowed(spark):
@@ -160,19 +160,33 @@ def classify_basket_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
         & F.col("_type").isin("ARRAY<BIGINT>", "ARRAY<VOID>")
         & ~F.exists("_array", lambda x: x.isNull())
     )
-    reason = (
-        F.when(F.col("sale_date").isNull(), F.lit(BAD_FILE_DATE))
-        .when(~F.col("_json_ok"), F.lit(MALFORMED_JSON))
-        .when(~F.coalesce(products_ok, F.lit(False)), F.lit(INVALID_PRODUCTS))
+    fault = F.when(~F.col("_json_ok"), F.lit(MALFORMED_JSON)).when(
+        ~F.coalesce(products_ok, F.lit(False)), F.lit(INVALID_PRODUCTS)
+    )
+    readable = F.col("fault").isNull()
+    return _once(typed, fault=fault).select(
+        *lines.columns,
+        "sale_date",
+        F.when(readable, F.col("_customer")).alias("customer_id"),
+        F.when(readable, F.col("_array")).alias("products"),
+        "fault",
     )
-    staged = _once(typed, reason=reason)
-    accepted = F.col("reason").isNull()
-    return staged.select(
+
+
+def classify_basket_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Add ``sale_date``, ``customer_id``, ``products`` and ``reason`` to lines.
+
+    As :func:`read_basket_lines`, but ``reason`` also rejects lines of files
+    without a date in their name, and before any other test. Only accepted
+    lines keep ``customer_id`` and ``products``.
+    """
+    dated = F.col("sale_date").isNotNull()
+    return read_basket_lines(spark, lines).select(
         *lines.columns,
         "sale_date",
-        F.when(accepted, F.col("_customer")).alias("customer_id"),
-        F.when(accepted, F.col("_array")).alias("products"),
-        "reason",
+        F.when(dated, F.col("customer_id")).alias("customer_id"),
+        F.when(dated, F.col("products")).alias("products"),
+        F.when(~dated, F.lit(BAD_FILE_DATE)).otherwise(F.col("fault")).alias("reason"),
     )
 
 

@@ -641,7 +641,38 @@ SELECT measurement, item, time, quantity FROM stored_points s
 WHERE NOT EXISTS (SELECT 1 FROM others o WHERE o.measurement = s.measurement AND o.item = s.item AND o.time = s.time)
 """
 
+EXPIRE_CUSTOMER_IDS = (
+    BASKET_LINES_CLASSIFIED
+    + """
+, expired AS (
+  SELECT customer_id FROM accepted WHERE customer_id IS NOT NULL
+  GROUP BY 1 HAVING max(sale_date) < DATE '2023-12-24'
+), contents AS (
+  SELECT source_file, value, landed_at, coalesce(json_ok AND products_ok, false) AS readable,
+    CASE WHEN id_type IS NOT NULL
+         THEN CASE WHEN id_type IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) END
+         ELSE CASE WHEN cap_id_type IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(value, '$.Id') AS BIGINT) END
+    END AS customer_id,
+    list_transform(element_text, lambda s: CAST(TRY_CAST(s AS BIGINT) AS VARCHAR)) AS products
+  FROM checked
+), naming AS (
+  SELECT DISTINCT value
+  FROM (SELECT value, unnest(regexp_extract_all(value, '[0-9]+')) AS digits
+        FROM (SELECT DISTINCT value FROM contents WHERE NOT readable))
+  WHERE digits IN (SELECT ltrim(CAST(customer_id AS VARCHAR), '-') FROM expired)
+)
+SELECT source_file,
+  CASE WHEN readable AND customer_id IN (SELECT customer_id FROM expired)
+       THEN '{"products":[' || array_to_string(products, ',') || ']}'
+       WHEN NOT readable AND value IN (SELECT value FROM naming) THEN ''
+       ELSE value END AS value,
+  landed_at
+FROM contents
+"""
+)
+
 BY_NAME = {
+    "expire_customer_ids": EXPIRE_CUSTOMER_IDS,
     "extract_transactions": EXTRACT_TRANSACTIONS,
     "reject_transactions": REJECT_TRANSACTIONS,
     "daily_item_counts": DAILY_ITEM_COUNTS,

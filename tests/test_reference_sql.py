@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import duck_rows, spark_rows
-from salestally.plans import loads, reference_sql, reports, totals, withdrawals
+from salestally.plans import identities, loads, reference_sql, reports, totals, withdrawals
 
 FAST = sorted(n for n in reference_sql.BY_NAME if hasattr(reports, n))
 LOADS = [
@@ -14,11 +14,12 @@ LOADS = [
     "answer_from_loaded_store",
     "repair_stored_points",
     "maintain_period_totals",
+    "expire_customer_ids",
 ]
 
 
 def _job(name):
-    return next(getattr(module, name) for module in (reports, loads, totals) if hasattr(module, name))
+    return next(getattr(module, name) for module in (reports, loads, totals, identities) if hasattr(module, name))
 
 
 @pytest.mark.parametrize("name", FAST)
@@ -31,7 +32,7 @@ def test_report_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["extract_transactions", "reject_transactions", "load_file_report", "invalid_points", "client_sessions", "store_freshness", "repeat_customers_by_month", "item_type_mix_by_feed", "lookup_hit_rate_by_day", "replay_api_requests", "item_price_revenue", "price_change_effect", "customer_rfm_scores", "repair_stored_points"],
+    ["extract_transactions", "reject_transactions", "load_file_report", "invalid_points", "client_sessions", "store_freshness", "repeat_customers_by_month", "item_type_mix_by_feed", "lookup_hit_rate_by_day", "replay_api_requests", "item_price_revenue", "price_change_effect", "customer_rfm_scores", "repair_stored_points", "expire_customer_ids"],
 )
 def test_odd_rows_match_reference_sql(spark, data_root, name):
     odd = f"{data_root}/odd"
