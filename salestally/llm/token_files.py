@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -77,6 +78,12 @@ class WordIds:
         return found
 
 
+@functools.lru_cache(maxsize=1)
+def _word_ids(tokenizer_file: str) -> WordIds:
+    """The encoder of this Python worker, which keeps the words it knows from task to task."""
+    return WordIds(tokenizer_file)
+
+
 def _block(part: int, start: int, doc_ids: list[int | None], ids: list[bytes]) -> pa.RecordBatch:
     symbols, rules, lengths = compress(np.frombuffer(b"".join(ids), "<u4"))
     base = int(np.frombuffer(b"".join(ids), "<u4").max()) + 1
@@ -99,7 +106,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, start, end = WordIds(tokenizer_file), TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
+        words, part, start, end = _word_ids(tokenizer_file), TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
         doc_ids, ids, n = [], [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, _TOGETHER):
