@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.llm.components import connected_components
-from salestally.llm.tables import id_and_text, read
+from salestally.llm.tables import id_and_text, read, written
 from salestally.llm.wordhash import mix, windows, word_hashes
 
 SHINGLE_WORDS = 5
@@ -215,7 +215,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nothing else is in its group. An empty table gives an empty result.
     """
     docs = id_and_text(docs)
-    features = docs.mapInArrow(_features, "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>").checkpoint()
+    features = written(docs.mapInArrow(_features, "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>"))
     key = ["n_shingles", "set_1", "set_2"]
     filled = features.where("n_shingles > 0")
     first = filled.groupBy(key).agg(F.min("doc_id").alias("first_id"))
@@ -225,16 +225,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = filled.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     buckets = heads.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("center"), F.count("*").alias("size")).where("size > 1")
-    buckets = buckets.join(shared.drop("size"), "bucket").checkpoint()
+    buckets = written(buckets.join(shared.drop("size"), "bucket"))
 
     wanted = buckets.select("doc_id").distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi").checkpoint()
+    texts = written(docs.join(wanted, "doc_id", "left_semi"))
     stars = buckets.where("doc_id != center").select(F.col("doc_id").alias("a"), F.col("center").alias("b")).distinct()
     found = connected_components(_verified(stars, texts))
 
     # The document that shares most with the others is the likeliest original; copies of it may be too far from the smallest.
     # Each document is compared with the best one of all its buckets.
-    mixed = _with_common(_mixed_buckets(buckets, found), texts).checkpoint()
+    mixed = written(_with_common(_mixed_buckets(buckets, found), texts))
     typical = mixed.groupBy("bucket").agg(F.max_by(F.struct("doc_id", "n", "common", "component"), F.struct(F.col("common") / F.col("n"), "doc_id")).alias("best"))
     near = mixed.join(typical.select("bucket", *[F.col(f"best.{c}").alias(f"best_{c}") for c in ("doc_id", "n", "common", "component")]), "bucket")
     near = near.where((F.col("component") != F.col("best_component")) & _may_link("", "best_"))
@@ -242,7 +242,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = near.groupBy(F.col("doc_id").alias("a")).agg(F.max_by("best_doc_id", rank).alias("b"))
     found = _joined(found, _verified(near, texts))
 
-    mixed = _mixed_buckets(mixed.drop("component", "largest"), found).checkpoint()
+    mixed = written(_mixed_buckets(mixed.drop("component", "largest"), found))
     parities = texts.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_parities, "doc_id long, parity array<long>")
     mixed = mixed.join(parities.dropDuplicates(["doc_id"]), "doc_id")
     columns = ("doc_id", "n", "common", "component", "parity")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestally.sources.tables import table_path
+from salestally.sources.tables import new_work_dir, table_path
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,6 +15,17 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` as a new table in the shared folder, which cuts lineage like a checkpoint.
+
+    Parquet takes a fraction of a checkpoint's space, and Spark knows the size of
+    the table when it plans the joins that follow.
+    """
+    path = new_work_dir(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that most operators need; other columns never reach a shuffle or Python."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
