@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from salestally.llm.tables import id_and_text, read
 from salestally.llm.wordhash import hash_spans, mix, text_bytes, windows, word_spans
 
-WINDOW = 5
+#: Words of the windows that find the items to align, and items of so many words or fewer that need windows of two.
+WINDOW, BRIEF = 3, 8
+#: Items with fewer words are only found word for word.
+ALIGNED = 5
 #: Share of a benchmark item's words, in per cent, that a document must hold in order and in one place.
 COVERED = 75
-#: Share of an item's words, in per cent, that windows found anywhere in a document must cover before the two are aligned.
-SEEDED = 33
 #: An item with fewer words besides numbers, names and units says too little to be found.
 PLAIN_WORDS = 3
 #: Bits of the filter that keeps documents without a benchmark item's window from leaving the scan.
@@ -126,29 +127,36 @@ def _inside(words: Words, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarra
 
 def _window_size(item: Words) -> int:
     """The size of an item's windows, given its words with names as plain words."""
-    return min(WINDOW, len(np.unique(item.runs())))
+    n = len(np.unique(item.runs()))
+    return min(WINDOW if n > BRIEF else 2, n)
+
+
+def _windows_left(n_windows: np.ndarray, size: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """How many of an item's windows are intact at least after the most changes it may have; each change breaks ``size`` of them."""
+    return np.maximum(n_windows - size * (n_words * (100 - COVERED) // 100), 1)
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All windows of each item with enough plain words; an item shorter than a window is one window, names and all."""
+    """All windows of each item with enough plain words, and how many of them a document must hold."""
     for batch in batches:
         with_names, literal = split_words(batch["text"]).forms()
         n_words = np.diff(with_names.first)
         enough = np.array([(with_names.of(i).kind == 0).sum() >= PLAIN_WORDS for i in range(batch.num_rows)], bool)
         whole = np.array([_window_size(literal.of(i)) for i in range(batch.num_rows)], np.int64)
-        for words, sizes in ((with_names, {WINDOW}), (literal, set(whole[enough].tolist()))):
-            for size in sorted(sizes):
+        runs = np.array([len(np.unique(with_names.of(i).runs())) for i in range(batch.num_rows)], np.int64)
+        least = _windows_left(runs - whole + 1, whole, n_words)
+        for words in (with_names, literal):
+            for size in sorted(set(whole[enough].tolist())):
                 hashes, start, end = _windows(words, size)
                 owner, fits = _inside(words, start, end)
                 fits &= enough[owner] & (whole[owner] == size)
-                owner, start, end = owner[fits], start[fits], end[fits]
+                owner, start = owner[fits], start[fits]
                 yield pa.record_batch(
                     {
                         "item": batch["item"].take(pa.array(owner)),
-                        "n": pa.array(n_words[owner].astype(np.int32)),
+                        "least": pa.array(least[owner].astype(np.int32)),
                         "size": pa.array(np.full(len(owner), size, np.int32)),
                         "start": pa.array((start - words.first[owner]).astype(np.int32)),
-                        "end": pa.array((end - words.first[owner]).astype(np.int32)),
                         "template": pa.array(hashes[fits].view(np.int64)),
                     }
                 )
@@ -259,14 +267,15 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, x in enumerate(listed):
                 item = items.of(i)
                 n = len(item.hashes)
-                if _window_size(item.forms()[1]) < WINDOW:
+                size = _window_size(item.forms()[1])
+                if len(np.unique(item.forms()[1].runs())) < ALIGNED:
                     if np.isin(windows(item.hashes, n), windows(doc.hashes, n)).any():
                         out.append((batch["doc_id"][row].as_py(), x["item_id"], 1.0, True))
                     continue
                 starts = [np.zeros(0, np.int64)]
                 for item_form, doc_form in zip(item.forms(), doc.forms(), strict=True):
-                    hashes, start, _ = _windows(doc_form, WINDOW)
-                    starts.append(start[np.isin(hashes, _windows(item_form, WINDOW)[0])])
+                    hashes, start, _ = _windows(doc_form, size)
+                    starts.append(start[np.isin(hashes, _windows(item_form, size)[0])])
                 starts = np.unique(np.concatenate(starts))
                 places = [_find(item.part(slice(low, low + _PIECE)), doc, starts) for low in range(0, n, _PIECE)]
                 covered = sum(p[0] for p in places)
@@ -287,16 +296,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     or left out, case may differ, and a name may have another number of words. ``covered`` is that
     share, and ``verbatim`` tells whether the values are the item's own.
 
-    Windows of five words find the pairs to align: those of a document must cover
-    a third of the item. A filter of fixed size, set from all benchmark windows,
-    first drops nearly all documents without one. Null and empty texts match
-    nothing. An item shorter than a window is only found word for word, and one with
-    fewer than three words besides numbers, names and units is not found at all.
+    Windows of three words, or two for items of up to eight, find the pairs to
+    align. Each changed, missing or added word breaks only the windows around it, so
+    a document with changes to at most a quarter of the words always keeps enough of
+    them; with more added words between, it may be missed. A filter of fixed size, set
+    from all benchmark windows, first drops documents without one. Null and empty
+    texts match nothing. An item of fewer than five words is only found word for word, and
+    one with fewer than three words besides numbers, names and units is not found at all.
     Repeated items are reported once by id.
     """
     texts = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("item_text")).distinct()
     texts = texts.withColumn("item", F.monotonically_increasing_id()).checkpoint()
-    schema = "item long, n int, size int, start int, end int, template long"
+    schema = "item long, least int, size int, start int, template long"
     items = texts.select("item", F.col("item_text").alias("text")).mapInArrow(_item_windows, schema).checkpoint()
     wanted = np.zeros(1 << _FILTER_BITS - 3, np.uint8)
     low = F.col("template").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
@@ -311,9 +322,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     found = id_and_text(docs).mapInArrow(seeded, "doc_id long, text string, templates array<long>")
     found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    words = F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1))))
-    pairs = found.select("row", F.explode("templates").alias("template")).join(items, "template").groupBy("row", "item", "n").agg(F.size(words).alias("seeded"))
-    pairs = pairs.where(100 * F.col("seeded") >= SEEDED * F.col("n")).join(texts, "item")
+    pairs = found.select("row", F.explode("templates").alias("template")).join(items, "template").groupBy("row", "item", "least").agg(F.count_distinct("start").alias("intact"))
+    pairs = pairs.where("intact >= least").join(texts, "item")
     listed = pairs.groupBy("row").agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
     held = found.drop("templates").join(listed, "row").select("doc_id", "text", "items")
     held = held.mapInArrow(_aligned, "doc_id long, item_id long, covered double, verbatim boolean")

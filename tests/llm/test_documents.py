@@ -287,3 +287,18 @@ def test_toxicity_is_learned_from_labels(spark, no_docs):
     assert got[1] >= toxicity.TOXIC and max(got[2], got[3], got[4]) < 0.3
     unlabelled = toxicity.fit_toxicity(no_docs, table.limit(0))
     assert toxicity.score_toxicity(no_docs, unlabelled).count() == 0
+
+
+def test_items_with_a_quarter_of_their_words_changed_are_found_at_every_spacing(spark):
+    """All words are made up; each document changes every fourth word of one item, from another start on."""
+    items, docs, expected = [], [], set()
+    for own, n in zip("qrstuvw", (5, 8, 9, 12, 16, 22, 41), strict=True):
+        words = [f"{'abcdefghijkl'[i % 12]}{'uvwxyz'[i // 12]}{own}ol" for i in range(n)]
+        items.append((n, " ".join(words)))
+        for first in range(4):
+            changed = set(list(range(first, n, 4))[: n // 4])
+            text = " ".join(f"other{'abcdefghij'[i % 10]}" if i in changed else w for i, w in enumerate(words))
+            docs.append((100 * n + first, f"some words before {text} and some after"))
+            expected.add((100 * n + first, n))
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
