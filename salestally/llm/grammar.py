@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Rounds of replacement, rules that one round may add, and how often a pair must occur for one.
-ROUNDS, RULES_PER_ROUND, LEAST_PAIRS = 4, 512, 24
+#: How often a pair must occur to be replaced.
+LEAST_PAIRS = 24
 _BUCKETS = 20
 
 
@@ -14,20 +14,20 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Rule k stands for the pair ``rules[k]`` and is written as ``base + k``, where
     ``base`` is one above the largest id (see :func:`expand`). ``lengths[k]`` is
-    the number of ids it expands to. Each round replaces its most frequent pairs
-    at once; where two overlap, the left one wins.
+    the number of ids it expands to. Each round replaces all frequent pairs at
+    once; where two overlap, the left one wins. Rounds end when no pair occurs
+    LEAST_PAIRS times.
     """
     sequence = ids.astype(np.int64)
     base = int(sequence.max()) + 1 if len(sequence) else 0
     rules, lengths = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         pairs = sequence[:-1] << 32 | sequence[1:]
         bucket = (pairs * -7046029254386353131 >> 64 - _BUCKETS) + (1 << _BUCKETS - 1)
         often = np.bincount(bucket, minlength=1 << _BUCKETS) >= LEAST_PAIRS
         at = np.flatnonzero(often[bucket])  # pairs in rare buckets are rare themselves
         found, which, count = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        best = np.lexsort((found, -count))[:RULES_PER_ROUND]
-        best = best[count[best] >= LEAST_PAIRS]
+        best = np.flatnonzero(count >= LEAST_PAIRS)
         if not len(best):
             break
         rule = np.full(len(found), -1)

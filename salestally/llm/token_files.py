@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salestally.llm.grammar import compress, expand
+from salestally.llm.grammar import compress, expand, expand_range
 from salestally.llm.tables import id_and_text, read
 from salestally.sources.tables import new_work_dir
 
 END_ID = 1
 #: Ids after which a block is closed, and texts that are encoded together.
-BLOCK_IDS, _TOGETHER = 1 << 18, 512
-_REMEMBERED, _LONGEST = 400_000, 64
+BLOCK_IDS, _TOGETHER = 1 << 18, 2048
+#: Words that an encoder remembers (about 200 MB), and the length of the longest one.
+_REMEMBERED, _LONGEST = 1_000_000, 64
 
 #: One row per block. ``part`` and ``start`` place it: parts follow each other, and a block starts after so many ids of
 #: its part. ``symbols`` and ``rules`` are little-endian integers of ``width`` bytes.
@@ -32,9 +36,10 @@ FORMAT = (
 class WordIds:
     """Encodes texts word by word and remembers the ids of the first words it meets, which are the frequent ones.
 
-    For BPE tokenizers that split at spaces and mark the last token of a word in
-    the vocabulary. New words of letters alone are encoded together as one text,
-    and cut apart at those marks; a full stop or comma after one is added.
+    For BPE tokenizers that split at spaces and between letters and punctuation,
+    and mark the last token of a word in the vocabulary. New words of letters
+    alone are encoded together as one text, and cut apart at those marks. The
+    punctuation that ends a word is encoded once for all words that it ends.
     """
 
     def __init__(self, tokenizer_file: str, word_end: str = "</w>") -> None:
@@ -45,7 +50,6 @@ class WordIds:
         vocabulary = self._tokenizer.get_vocab()
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
-        self._marks = dict(zip(".,", self._one_by_one([".", ","]), strict=True))
         self._ids = {"": b""}
 
     def _one_by_one(self, words: list[str]) -> list[bytes]:
@@ -60,22 +64,40 @@ class WordIds:
         data, ends = ids.tobytes(), ends.tolist()
         return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        ids, full = self._ids, len(self._ids) > _REMEMBERED
-        new = [word for word in set().union(*split) if word not in ids]
-        marked = [word for word in new if word[-1] in self._marks and word[:-1].lower().isalpha()]
-        letters = list({word for word in new if word.lower().isalpha()}.union(word[:-1] for word in marked if word[:-1] not in ids))
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of words that are not known yet."""
+        ids = self._ids
+        ended, rest = [], set()
+        for word in words:
+            head = word.rstrip(string.punctuation)
+            if head.lower().isalpha():
+                ended.append((word, head, word[len(head) :]))
+            else:
+                rest.add(word)
+        letters = list({head for _, head, _ in ended if head not in ids})
         ids.update(zip(letters, self._letters(letters), strict=True))
-        ids.update([(word, ids[word[:-1]] + self._marks[word[-1]]) for word in marked])
-        rest = [word for word in new if word not in ids]
+        rest = list(rest.union(end for _, _, end in ended if end not in ids))
         ids.update(zip(rest, self._one_by_one(rest), strict=True))
-        found = [b"".join(map(ids.__getitem__, words)) for words in split]
-        for word in (*new, *letters) if full else new:
-            if full or len(word) > _LONGEST:
-                ids.pop(word, None)
-        return found
+        ids.update([(word, ids[head] + ids[end]) for word, head, end in ended if end])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a null text is empty."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        numbered = words.flatten().dictionary_encode()
+        distinct, number = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
+        before = len(self._ids)
+        self._learn([word for word in distinct if word not in self._ids])
+        found = list(map(self._ids.__getitem__, distinct))
+        for word in list(itertools.islice(reversed(self._ids), len(self._ids) - before)):
+            if before > _REMEMBERED or len(word) > _LONGEST:
+                del self._ids[word]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        n = size[number]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        # Each id's place among those of the distinct words.
+        at = np.repeat((np.cumsum(size) - size)[number] - ends[:-1], n) + np.arange(ends[-1])
+        return np.split(ids[at], ends[words.offsets.to_numpy()[1:-1] - words.offsets[0].as_py()])[: len(texts)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -84,12 +106,13 @@ def _word_ids(tokenizer_file: str) -> WordIds:
     return WordIds(tokenizer_file)
 
 
-def _block(part: int, start: int, doc_ids: list[int | None], ids: list[bytes]) -> pa.RecordBatch:
-    symbols, rules, lengths = compress(np.frombuffer(b"".join(ids), "<u4"))
-    base = int(np.frombuffer(b"".join(ids), "<u4").max()) + 1
+def _block(part: int, start: int, doc_ids: list[int | None], ids: list[np.ndarray]) -> pa.RecordBatch:
+    together = np.concatenate(ids)
+    symbols, rules, lengths = compress(together)
+    base = int(together.max()) + 1
     width = 2 if base + len(rules) <= 1 << 16 else 4
     row = {
-        "part": part, "start": start, "doc_ids": doc_ids, "n_ids": [len(x) // 4 for x in ids], "base": base, "width": width,
+        "part": part, "start": start, "doc_ids": doc_ids, "n_ids": [len(x) for x in ids], "base": base, "width": width,
         "symbols": symbols.astype(f"<u{width}").tobytes(), "rules": rules.astype(f"<u{width}").tobytes(), "rule_lengths": lengths.tolist(),
     }
     types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int32())]
@@ -106,15 +129,15 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, start, end = _word_ids(tokenizer_file), TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
+        words, part, start, end = _word_ids(tokenizer_file), TaskContext.get().partitionId(), 0, np.array([end_id], "<u4")
         doc_ids, ids, n = [], [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, _TOGETHER):
                 some = batch.slice(at, _TOGETHER)
-                for doc_id, found in zip(some["doc_id"].to_pylist(), words.encode([t or "" for t in some["text"].to_pylist()]), strict=True):
+                for doc_id, found in zip(some["doc_id"].to_pylist(), words.encode(some["text"]), strict=True):
                     doc_ids.append(doc_id)
-                    ids.append(found + end)
-                    n += len(ids[-1]) // 4
+                    ids.append(np.append(found, end))
+                    n += len(ids[-1])
                     if n >= BLOCK_IDS:
                         yield _block(part, start, doc_ids, ids)
                         doc_ids, ids, start, n = [], [], start + n, 0
@@ -125,15 +148,19 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     ordered.mapInArrow(encode, FORMAT).write.parquet(path)
 
 
+def _symbols(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A block's compressed sequence and its rules."""
+    kind = f"<u{block['width']}"
+    return np.frombuffer(block["symbols"], kind), np.frombuffer(block["rules"], kind).reshape(-1, 2).astype(np.int64)
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of every document; ``start`` counts the ids of all documents before it."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
-                kind = f"<u{block['width']}"
-                rules = np.frombuffer(block["rules"], kind).reshape(-1, 2).astype(np.int64)
-                ids = expand(np.frombuffer(block["symbols"], kind), rules, block["base"]).astype("<u4").tobytes()
+                ids = expand(*_symbols(block), block["base"]).astype("<u4").tobytes()
                 n = np.array(block["n_ids"], np.int64)
                 ends = np.cumsum(n)
                 parts = [ids[4 * (e - k) : 4 * e] for e, k in zip(ends.tolist(), n.tolist(), strict=True)]
@@ -148,6 +175,30 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return blocks.join(F.broadcast(before), "part").drop("rule_lengths").mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """``doc_id, n_tokens, ids`` of a few documents, without decoding the others in their blocks.
+
+    The lengths stored with the rules tell where in the compressed sequence a
+    document lies. Ids that the files lack give no row.
+    """
+    wanted = set(doc_ids)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                symbols, rules = _symbols(block)
+                lengths, ends = np.array(block["rule_lengths"], np.int64), np.cumsum(block["n_ids"])
+                rows = [(doc_id, n, int(end) - n) for doc_id, n, end in zip(block["doc_ids"], block["n_ids"], ends, strict=True) if doc_id in wanted]
+                ids = [expand_range(symbols, rules, lengths, block["base"], start, start + n).astype("<u4").tobytes() for _, n, start in rows]
+                yield pa.record_batch(
+                    {"doc_id": pa.array([r[0] for r in rows], pa.int64()), "n_tokens": pa.array([r[1] for r in rows], pa.int64()), "ids": pa.array(ids, pa.binary())}
+                )
+
+    blocks = spark.read.schema(FORMAT).parquet(path)
+    held = blocks.where(F.arrays_overlap("doc_ids", F.lit(list(wanted)).cast("array<long>")))
+    return held.mapInArrow(decode, "doc_id long, n_tokens long, ids binary")
+
+
 def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as ids of ``word_bpe_49k.json`` in ``tokenizer_dir`` (default: $TOKENIZER_DIR) and read them back."""
     path = new_work_dir(spark, "token-files")

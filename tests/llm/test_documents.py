@@ -198,10 +198,30 @@ def test_token_files_round_trip(spark, docs, no_docs, rows, tokenizers_dir, scra
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         assert (got[doc_id]["start"], np.frombuffer(got[doc_id]["ids"], "<u4").tolist()) == (start, ids)
         start += len(ids)
+    some = sorted(doc_id for doc_id in got if doc_id is not None)[::3]
+    single = {r["doc_id"]: (r["n_tokens"], r["ids"]) for r in token_files.read_documents(spark, f"{scratch}/ids", [*some, -99]).collect()}
+    assert single == {doc_id: (got[doc_id]["n_tokens"], got[doc_id]["ids"]) for doc_id in some}
     token_files.write_token_files(no_docs, file, f"{scratch}/none")
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_word_ids_equal_the_tokenizer(tokenizers_dir):
+    from tokenizers import Tokenizer
+
+    file, rng = f"{tokenizers_dir}/word_bpe_49k.json", random.Random(2)
+    pieces = [*"abcdeAB .,!?<|>%$*-_\t\n'’²½éßİΣς中\u0301\u0338\u200d", "  ", "'s", "'LL", "word", "<|endoftext|>"]
+    texts = ["", "x" * 100_000, *("".join(rng.choices(pieces, k=rng.randint(0, 30))) for _ in range(5000))]
+    got = token_files.WordIds(file).encode(pa.array(["other", *texts, None]).slice(1))
+    assert [ids.tolist() for ids in got] == [e.ids for e in Tokenizer.from_file(file).encode_batch([*texts, ""], add_special_tokens=False)]
+
+
+def test_grammar_replaces_until_no_pair_is_frequent():
+    ids = np.tile(np.random.RandomState(3).permutation(900), 400)
+    symbols, rules, lengths = grammar.compress(ids)
+    assert np.unique(symbols[:-1] << 32 | symbols[1:], return_counts=True)[1].max() < grammar.LEAST_PAIRS
+    assert lengths.max() > 100 and (grammar.expand(symbols, rules, 900) == ids).all()
+
+
 def test_grammar_expands_to_its_input():
     ids = np.array(([1, 2, 3, 1, 2] * 400) + [7] * 333 + list(range(50)), np.uint32)
     symbols, rules, lengths = grammar.compress(ids)
