@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 #: How often a pair must occur to be replaced.
 LEAST_PAIRS = 24
-_BUCKETS = 20
+_BUCKETS = 17
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -26,7 +27,8 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bucket = (pairs * -7046029254386353131 >> 64 - _BUCKETS) + (1 << _BUCKETS - 1)
         often = np.bincount(bucket, minlength=1 << _BUCKETS) >= LEAST_PAIRS
         at = np.flatnonzero(often[bucket])  # pairs in rare buckets are rare themselves
-        found, which, count = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        which, found = pd.factorize(pairs[at])
+        count = np.bincount(which)
         best = np.flatnonzero(count >= LEAST_PAIRS)
         if not len(best):
             break

@@ -38,8 +38,8 @@ class WordIds:
 
     For BPE tokenizers that split at spaces and between letters and punctuation,
     and mark the last token of a word in the vocabulary. New words of letters
-    alone are encoded together as one text, and cut apart at those marks. The
-    punctuation that ends a word is encoded once for all words that it ends.
+    alone are encoded in lower case, together as one text, and cut apart at those
+    marks. The punctuation that ends a word is encoded once for all words that it ends.
     """
 
     def __init__(self, tokenizer_file: str, word_end: str = "</w>") -> None:
@@ -66,19 +66,21 @@ class WordIds:
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of words that are not known yet."""
-        ids = self._ids
-        ended, rest = [], set()
+        ids, known, heads, ends, rest = self._ids, [], [], [], set()
         for word in words:
             head = word.rstrip(string.punctuation)
-            if head.lower().isalpha():
-                ended.append((word, head, word[len(head) :]))
+            lower = head.replace("Σ", "σ").lower()  # the tokenizer knows no final sigma here
+            if lower.isalpha():
+                known.append(word)
+                heads.append(lower)
+                ends.append(word[len(head) :])
             else:
                 rest.add(word)
-        letters = list({head for _, head, _ in ended if head not in ids})
+        letters = [head for head in set(heads) if head not in ids]
         ids.update(zip(letters, self._letters(letters), strict=True))
-        rest = list(rest.union(end for _, _, end in ended if end not in ids))
+        rest = list(rest.union(end for end in set(ends) if end not in ids))
         ids.update(zip(rest, self._one_by_one(rest), strict=True))
-        ids.update([(word, ids[head] + ids[end]) for word, head, end in ended if end])
+        ids.update(zip(known, [ids[head] + ids[end] for head, end in zip(heads, ends, strict=True)], strict=True))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null text is empty."""
