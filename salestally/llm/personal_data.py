@@ -108,7 +108,7 @@ def _words_near(rows: DataFrame) -> DataFrame:
         after = F.transform(f"{name}_pieces", lambda piece: F.when(F.length(piece) <= NEAR, piece).otherwise(F.regexp_replace(F.substring(piece, 1, NEAR), r"\S+$", "")))
         near = F.arrays_zip(F.col(f"{name}_found").alias("value"), before.alias("before"), F.slice(after, F.lit(2), F.size(after)).alias("after"))
         near = F.filter(near, lambda x: x["value"].isNotNull() & good(x["value"]))
-        sides.append(F.transform(near, lambda x, kind=kind: F.struct(F.lit(kind).alias("kind"), F.lower(x["value"]).alias("value"), F.concat_ws(" ", x["before"], x["after"]).alias("near"))))
+        sides.append(F.transform(near, lambda x: F.struct(F.lit(kind).alias("kind"), F.lower(x["value"]).alias("value"), F.concat_ws(" ", x["before"], x["after"]).alias("near"))))
     near = rows.where(F.size("base") > 0).select("key", F.inline(F.concat(*sides)))
     return near.select("key", "kind", "value", F.regexp_extract_all(F.lower("near"), F.lit(WORD), F.lit(0)).alias("words"))
 
@@ -194,5 +194,6 @@ def _listed(spans: str) -> Column:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where personal data stands in every document: counts per kind, a digest of the entities and all spans."""
     found = find_personal_data(read(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}") for kind, (name, _, _) in enumerate(KINDS)]
+    # A second parameter of the function would be the position in the array.
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{name}") for kind, (name, _, _) in enumerate(KINDS)]
     return found.select(F.col("row.doc_id").alias("doc_id"), *counts, F.sha2(_listed("base").cast("binary"), 256).alias("base_sha256"), _listed("spans").alias("spans"))

@@ -81,3 +81,17 @@ def test_text_without_personal_data(letters, spark):
     clean = personal_data.without_personal_data(spark.createDataFrame(rows, "text string")).first()["text"]
     assert clean == "é" * 600 + " [phone], [ip]" + "é" * 600 + "[email]!"
     assert personal_data.without_personal_data(letters.limit(0)).count() == 0
+
+
+def test_document_counts_are_those_of_each_kind(spark, scratch):
+    texts = [*made_up_texts()[:200], "a@b.c d@e.f", "1.2.3.4 a@b.c 5.6.7.8 +1 (499) 555-6503", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = personal_data.document_personal_data(spark, scratch).collect()
+    got = {r["doc_id"]: [r[f"n_{name}"] for name, _, _ in KINDS] for r in rows}
+    assert got == {i: [sum(s[1] == k for s in expected(t)) for k in range(4)] for i, t in enumerate(texts)}
+
+
+def test_words_near_an_entity_keep_its_kind(spark):
+    docs = spark.createDataFrame([("Ana a@b.c Ben 1.2.3.4 Cleo d@e.f",)], "text string")
+    near = personal_data._words_near(personal_data._with_entities(docs)).select("kind", "value").collect()
+    assert sorted(map(tuple, near)) == [(0, "a@b.c"), (0, "d@e.f"), (1, "1.2.3.4")]
