@@ -95,7 +95,8 @@ def _count_phrases(batch: pa.RecordBatch, active: np.ndarray, scan: int, shards:
     for length in range(1, MOST_WORDS + 1):
         if length > 1:
             ready = active[hashes & np.uint64(ENTRIES - 1)].astype(np.int64)
-            ready[~joined] = 0
+            # A phrase that shares its entry may find it active before its own count began.
+            ready = np.where(joined & (ready > 0), np.maximum(ready, since), 0)
             both = (ready[:-1] > 0) & (ready[1:] > 0) & goes_on[: len(ready) - 1]
             since, joined = np.maximum(ready[:-1], ready[1:]), both
             hashes = _join_hashes(hashes[:-1], hashes_of_words[length - 1 :])

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from salestally.llm import collocations
@@ -61,3 +63,18 @@ def test_scores_pass_64_bits(spark):
 
 def test_empty_table_has_no_collocations(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_shared_entries_start_no_phrase_early():
+    """The entry of "no no" is active from scan 1, through another phrase, but "no" itself only from scan 2."""
+    active = np.zeros(collocations.ENTRIES, np.uint8)
+    one, two = collocations._entries(pa.record_batch({"lang": ["en", "en"], "phrase": ["no", "no no"]}))
+    active[one], active[two] = 2, 1
+    batch = pa.record_batch({"lang": ["en"], "text": ["no no no no"]})
+
+    def count(scan):
+        parts = collocations._count_phrases(batch, np.where(active <= scan, active, 0), scan, 2)
+        return [r for part in parts for r in part.to_pylist() if r["phrase"] == "no no no"]
+
+    whole = [{"lang": "en", "phrase": "no no no", "since": 2, "n": 2}]
+    assert [count(scan) for scan in range(5)] == [[], [], whole, whole, []]
