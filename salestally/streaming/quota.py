@@ -38,6 +38,9 @@ from salestally.schemas import REQUEST_LOG
 from salestally.sources.files import files_limit
 from salestally.sources.tables import read_folders
 
+#: Requests are decided in this many groups.
+GROUPS = 512
+
 _UPDATES_SCHEMA = "client STRING, endpoint STRING, window_start TIMESTAMP, n_requests BIGINT, batch_id BIGINT"
 
 
@@ -75,29 +78,45 @@ def quota_decisions(log: DataFrame, limit: int = QUOTA_LIMIT, max_delay_minutes:
 
     Of each client, route and UTC minute of ``ts``, the first ``limit`` requests in
     order of ``received_at`` and ``request_id`` are allowed. Only their number is
-    kept, so a decision never changes, and it is forgotten once the watermark has
-    passed the minute and no request of it can come any more.
+    kept, so a decision never changes. It is forgotten once no timely request of
+    the minute can be shipped any more.
+
+    Most minutes of a client have few requests, so many of them are decided
+    together: clients, routes and minutes are dealt into ``GROUPS`` groups, each with one state.
     """
-    minute = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_MINUTE)).alias("minute")
+    minute = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_MINUTE))
+    key = ["client", "endpoint", "minute"]
 
-    def decide(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def decide(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        used = state.get[0] if state.exists else 0
-        rows = pd.concat(list(chunks)).sort_values(["received", "request_id"])
-        rows["allowed"] = range(used, used + len(rows))
-        rows["allowed"] = rows["allowed"] < limit
-        state.update((min(limit, used + len(rows)),))
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["received", "request_id"])
+        kept = pd.DataFrame(dict(zip([*key, "used"], state.get if state.exists else [[]] * 4, strict=True)))
+        kept = kept.astype({"client": object, "endpoint": object, "minute": "int64", "used": "int64"})
+        # Earlier requests stand before the new ones as one row each; a null client is a client like any other.
+        both = pd.concat([kept.assign(n=kept["used"]), rows[[*key, "request_id"]].assign(n=1)], ignore_index=True)
+        both["n"] = both.groupby(key, dropna=False, sort=False)["n"].cumsum()
+        allowed = both["n"].to_numpy()[len(kept) :] <= limit
+
+        oldest = rows["received"].iloc[-1] // MICROS_PER_MINUTE - max_delay_minutes
+        last = both[both["minute"] >= oldest].drop_duplicates(key, keep="last")
+        clients = [None if pd.isna(c) else c for c in last["client"]]
+        state.update((clients, last["endpoint"].tolist(), last["minute"].tolist(), last["n"].clip(upper=limit).tolist()))
         # The time-out must lie ahead of the watermark.
-        state.setTimeoutTimestamp(max((int(key[2]) + 1) * 60_000, state.getCurrentWatermarkMs() + 1))
-        yield rows[["request_id", "allowed"]]
+        state.setTimeoutTimestamp(max((int(both["minute"].max()) + 1) * 60_000, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame({"request_id": rows["request_id"].to_numpy(), "allowed": allowed})
 
     rows = timely_requests(log, max_delay_minutes).select(
-        client_key("client").alias("client"), "endpoint", minute, "request_id", F.unix_micros("received_at").alias("received"), "ts"
+        client_key("client").alias("client"), "endpoint", minute.alias("minute"), "request_id", F.unix_micros("received_at").alias("received"), "ts"
     )
-    return rows.groupBy("client", "endpoint", "minute").applyInPandasWithState(
-        decide, "request_id BIGINT, allowed BOOLEAN", "used INT", "append", GroupStateTimeout.EventTimeTimeout
+    group = F.pmod(F.xxhash64(*key), F.lit(GROUPS)).alias("group")
+    return rows.select("*", group).groupBy("group").applyInPandasWithState(
+        decide,
+        "request_id BIGINT, allowed BOOLEAN",
+        "client ARRAY<STRING>, endpoint ARRAY<STRING>, minute ARRAY<BIGINT>, used ARRAY<BIGINT>",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
 
 

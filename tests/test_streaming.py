@@ -107,3 +107,18 @@ def test_quota_decisions_do_not_depend_on_deliveries_or_restarts(spark, scratch)
             start = end
         got = spark.read.schema("request_id BIGINT, allowed BOOLEAN").parquet(decided).collect()
         assert len(got) == len(expected) and {r["request_id"]: r["allowed"] for r in got} == expected
+
+
+def test_quota_state_is_shared_by_many_clients(spark, scratch):
+    # Made-up requests of 1,500 clients, two each, in two deliveries.
+    base = utc(2024, 3, 1, 12)
+    log, decided, ckpt = (f"{scratch}/{n}" for n in ("log", "decided", "ckpt"))
+    for part in range(2):
+        at = base + timedelta(seconds=part)
+        rows = [(2 * i + part, at, f"c{i}" if i else None, "item", "/item/1", at) for i in range(1500)]
+        spark.createDataFrame(rows, LOG).coalesce(1).write.parquet(f"{log}/{part}")
+        quota.run_quota_enforcement(spark, f"{log}/*", decided, ckpt, limit=1)
+    got = spark.read.schema("request_id BIGINT, allowed BOOLEAN").parquet(decided).collect()
+    assert {r["request_id"]: r["allowed"] for r in got} == {i: i % 2 == 0 for i in range(3000)}
+    kept = [spark.read.format("statestore").option("operatorId", i).load(ckpt).count() for i in (0, 1)]
+    assert min(kept) <= quota.GROUPS
