@@ -3,7 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from salestally.functions import parsing
 from salestally.functions.parsing import (
     BAD_FILE_DATE,
     INVALID_PRODUCTS,
@@ -11,6 +13,7 @@ from salestally.functions.parsing import (
     client_key,
     item_tag_id,
     item_type_key,
+    read_basket_lines,
 )
 from salestally.operators import baskets
 
@@ -186,3 +189,41 @@ def test_very_long_numbers_in_other_keys_do_not_reject_a_line(spark):
     lines = spark.createDataFrame([("f/20240105_transactions.json", v) for v in values], "source_file STRING, value STRING")
     got = {r["value"]: r["reason"] for r in baskets.classify(spark, lines).collect()}
     assert [got[v] for v in values] == [None, None, "invalid_products", "malformed_json", "malformed_json"]
+
+
+def test_plain_and_odd_lines_are_read_alike(spark):
+    # Lines made up for this test: (text, customer, products, fault).
+    cases = [
+        ('{"id":5,"products":[1,2,1]}', 5, [1, 2, 1], None),
+        (' {"products": [], "Id": 6} \n', 6, [], None),
+        ('{"products":[1]}', None, [1], None),
+        ('{"id":null,"Id":5,"products":[1]}', None, [1], None),
+        ('{"\\u0069d":null,"Id":5,"products":[1]}', None, [1], None),
+        ('{"Id":5,"products":[1],"x":{"id":7}}', 5, [1], None),
+        ('{"id":5,"id":6,"products":[1],"products":[2,2]}', 6, [2, 2], None),
+        ('{"id":5,"id":null,"products":[3]}', None, [3], None),
+        ('{"products":["a"],"products":[2]}', None, [2], None),
+        ('{"id":5.0,"products":[3]}', None, [3], None),
+        ('{"products":[1],"#end":1}', None, [1], None),
+        ('{"products":[1,null]}', None, None, INVALID_PRODUCTS),
+        ('{"products":["1"]}', None, None, INVALID_PRODUCTS),
+        ('{"products":[9223372036854775808]}', None, None, INVALID_PRODUCTS),
+        ('[{"products":[1]}]', None, None, INVALID_PRODUCTS),
+        ('{"products":[1,x],"products":[2]}', None, None, MALFORMED_JSON),
+        ('{"products":[1]},{"products":[2]}', None, None, MALFORMED_JSON),
+        ('{"products":[1]}],"#line":[{"products":[2]}', None, None, MALFORMED_JSON),
+        ('{"products":[1]}],"\\u0023line":[{"products":[2]}', None, None, MALFORMED_JSON),
+        ('{"products":[1]} x', None, None, MALFORMED_JSON),
+        ("{'products':[1]}", None, None, MALFORMED_JSON),
+        ('{"products":[1],"a":NaN}', None, None, MALFORMED_JSON),
+    ]
+    lines = spark.createDataFrame([("f/20240102_x", text) for text, *_ in cases], "source_file STRING, value STRING")
+    got = {r["value"]: (r["customer_id"], r["products"], r["fault"]) for r in read_basket_lines(spark, lines).collect()}
+    assert got == {text: tuple(rest) for text, *rest in cases}
+
+
+def test_ordinary_lines_are_read_in_one_pass(spark):
+    # Lines made up for this test.
+    ordinary = ['{"id": 28, "products": [58, 48]}', '{"Id":29,"products":[],"channel":"app","place":{"shop":3}}', '{"products":[1]}']
+    lines = spark.createDataFrame([(text,) for text in ordinary], "value STRING").withColumn("plain", parsing._plain_basket(F.col("value")))
+    assert [r[0] for r in lines.select(parsing._is_settled(F.col("value"), F.col("plain"))).collect()] == [True] * 3
