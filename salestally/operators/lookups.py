@@ -140,7 +140,8 @@ def incomplete_answers(lookups: DataFrame, landed: DataFrame, days: int = 30) ->
     the end of their sale date and their landing, so each is compared with the
     lookups of those days alone, which are few unless a file is very late.
     """
-    units = landed.groupBy("item_id", "sale_date", "landed_at").agg(F.sum("quantity").alias("quantity"))
+    # Used three times; kept, so that the landed files are read only once.
+    units = landed.groupBy("item_id", "sale_date", "landed_at").agg(F.sum("quantity").alias("quantity")).checkpoint()
     missing = units.select("item_id", "sale_date", "landed_at", "quantity", F.date_add("sale_date", 1).alias("_from"), utc_date("landed_at").alias("_to"))
     missing = missing.where("_from <= _to").select(F.col("item_id").alias("_item"), "sale_date", "landed_at", "quantity", F.explode(F.sequence("_from", "_to")).alias("_day"))
     asked = lookups.select("lookup_id", "item_id", "requested_at").withColumn("_low", F.timestamp_micros(F.unix_micros("requested_at") - F.lit(days * MICROS_PER_DAY)))

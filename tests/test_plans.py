@@ -49,3 +49,7 @@ def test_item_list_reads_only_what_it_needs(spark, data_root):
     plan = _plan(reports.item_list(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<measurement:string,item:string>" in plan
     assert "Exchange" not in plan
+
+
+def test_incomplete_answers_read_the_lines_once(spark, sf001):
+    assert not [f for f in reports.incomplete_answers(spark, sf001).inputFiles() if "basket_lines" in f]
