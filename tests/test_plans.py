@@ -53,3 +53,11 @@ def test_item_list_reads_only_what_it_needs(spark, data_root):
 
 def test_incomplete_answers_read_the_lines_once(spark, sf001):
     assert not [f for f in reports.incomplete_answers(spark, sf001).inputFiles() if "basket_lines" in f]
+
+
+def test_customer_scores_parse_the_lines_once(spark, sf001, monkeypatch):
+    read = []
+    values = reports.customers.customer_values
+    monkeypatch.setattr(reports.customers, "customer_values", lambda baskets, prices: read.extend(baskets.inputFiles()) or values(baskets, prices))
+    reports.customer_rfm_scores(spark, sf001)
+    assert read and not [f for f in read if "basket_lines" in f]
