@@ -34,6 +34,19 @@ def test_pair_counts_match_brute_force(spark):
     assert got == {k: v for k, v in counts.items() if v >= 20}
 
 
+def test_pairs_of_large_baskets_are_counted_where_they_arise(spark, monkeypatch):
+    # Small bounds make the made-up baskets fill many blocks, each added up several times.
+    monkeypatch.setattr(itemsets, "PAIRS", 2000)
+    monkeypatch.setattr(itemsets, "ENTRIES", 300)
+    rng = random.Random(3)
+    rows = [("f/x", date(2024, 1, 1), None, rng.sample(range(-30, 60), rng.choice([2, 3, 40, 70]))) for _ in range(120)]
+    found = itemsets.item_pair_counts(spark.createDataFrame(rows, TX), 25)
+    counts = Counter(pair for *_, items in rows for pair in combinations(sorted(items), 2))
+    assert {(r["item_a"], r["item_b"]): r["n_baskets"] for r in found.collect()} == {k: v for k, v in counts.items() if v >= 25}
+    # Pairs are not sent to other tasks to be counted there.
+    assert "hashpartitioning(item_a" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_frequent_itemsets_match_brute_force(spark):
     rows = made_up_baskets(1500, seed=4)
     got = {tuple(r["items"]): (r["size"], r["n_baskets"]) for r in itemsets.frequent_itemsets(spark.createDataFrame(rows, TX), 0.05).collect()}
