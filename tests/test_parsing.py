@@ -52,6 +52,10 @@ def test_reference_lines_keep_their_products(spark):
         ('{"note":"café \\"x\\"","products":[0],"channel":"web"}', [0], None),
         ('{"id":1.5,"products":[3]}', [3], None),
         ('{"id":12345678901234567890,"products":[3]}', [3], None),
+        ('{"products": [3, 4], "Id": 6, "channel": "app"}', [3, 4], 6),
+        ('{"id": 1, "products": [3], "Id": 6}', [3], 1),
+        ('{"id": "products", "products": [3], "paid": 8}', [3], None),
+        ('{"id": 7, "products": [3], "products": [4]}', [4], 7),
     ],
 )
 def test_accepted_lines(spark, value, products, customer):
@@ -227,3 +231,21 @@ def test_ordinary_lines_are_read_in_one_pass(spark):
     ordinary = ['{"id": 28, "products": [58, 48]}', '{"Id":29,"products":[],"channel":"app","place":{"shop":3}}', '{"products":[1]}']
     lines = spark.createDataFrame([(text,) for text in ordinary], "value STRING").withColumn("plain", parsing._plain_basket(F.col("value")))
     assert [r[0] for r in lines.select(parsing._is_settled(F.col("value"), F.col("plain"))).collect()] == [True] * 3
+
+
+@pytest.mark.parametrize(
+    "value, flat",
+    [
+        ('{"id": 7, "products": [3, 40]}', True),
+        ('{"Id":7,"products":[],"channel":"app"}', True),
+        ('{"products":[3],"id":null}', True),
+        ('{"id": 7, "products": [3, 040]}', False),
+        ('{"id": 7, "products": [3,]}', False),
+        ('{"id": 7, "products": [3]}\u2028', False),
+        ('{"id": 7, "products": [3], "products": [4]}', False),
+        ('{"id": 7, "products": [3], "Id": 8}', False),
+    ],
+)
+def test_only_flat_baskets_are_read_without_a_json_parser(spark, value, flat):
+    row = spark.createDataFrame([(value,)], "value STRING").select(parsing._flat_basket(F.col("value")).alias("b")).first()
+    assert (row["b"] is not None) == flat
