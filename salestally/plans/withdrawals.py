@@ -23,10 +23,10 @@ def load_with_history(
     Rejected lines go to ``<history_path>/quarantine``. The history belongs to this load: points
     that a later load replaces are no longer its own, so withdraw files before loading their days again.
     """
-    classified = baskets.classify(spark, lines)
-    loads.quarantine(classified, f"{history_path}/quarantine")
-    units = baskets.accepted(classified).select("source_file", "sale_date", F.explode("products").alias("item_id"))
-    units.groupBy("source_file", "sale_date", "item_id").agg(F.count(F.lit(1)).alias("quantity")).write.parquet(f"{history_path}/units")
+    staged = f"{history_path}/staged"
+    loads.stage_lines(spark, baskets.classify(spark, lines), staged, per_file=True)
+    loads.staged_rejects(spark, staged).write.parquet(f"{history_path}/quarantine")
+    loads.staged_daily(spark, staged, "source_file").write.parquet(f"{history_path}/units")
     incoming = _as_points(spark.read.parquet(f"{history_path}/units"), measurement)
     stored = store.read_store(spark, store_path, measurement)
     stored.join(incoming.select(*store.KEY), store.KEY, "left_semi").write.parquet(f"{history_path}/replaced")
