@@ -161,21 +161,26 @@ def item_pair_counts(transactions: DataFrame, min_baskets: int = 20) -> DataFram
 def frequent_itemsets(transactions: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Every itemset contained in at least ``min_share`` of the non-empty baskets.
 
-    Uses Spark ML's parallel FP-growth, which counts frequent items, builds
-    conditional pattern trees per item group on the executors and mines them
-    in parallel; its threshold is ``ceil(min_share * N)`` baskets, the same
-    as support >= min_share x N for integer supports.
+    Single items are counted first. There are at most 1 / ``min_share`` times as
+    many frequent ones as a mean basket has items, however many baskets there
+    are. Only baskets with two or more of them, reduced to them, can
+    hold larger sets. Spark ML's parallel FP-growth finds those.
     """
     from pyspark.ml.fpm import FPGrowth
 
-    # FP-growth passes over the baskets more than once (item counts, then
-    # the conditional trees); a checkpoint in the shared folder means the
-    # basket lines are parsed only once.
-    sets = basket_sets(transactions).where(F.size("items") > 0).checkpoint()
+    sets = basket_sets(transactions.where(F.size("products") > 0)).withColumn("basket", F.monotonically_increasing_id()).checkpoint()
+    least = math.ceil(min_share * sets.count())
+    units = sets.select("basket", F.explode("items").alias("item"))
+    single = units.groupBy("item").agg(F.count(F.lit(1)).alias("n_baskets")).where(F.col("n_baskets") >= least).checkpoint()
+    found = single.select(F.array("item").alias("items"), F.lit(1).alias("size"), "n_baskets")
+    frequent = units.join(F.broadcast(single.select("item")), "item").groupBy("basket").agg(F.collect_list("item").alias("items"))
+    reduced = frequent.where(F.size("items") >= 2).select("items").checkpoint()
+    n_reduced = reduced.count()
+    if n_reduced < least or not n_reduced:
+        return found
     partitions = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(itemsCol="items", minSupport=min_share, minConfidence=1.0, numPartitions=partitions).fit(sets)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("bigint").alias("n_baskets"),
-    )
+    # FP-growth rounds the share of its own baskets up to a whole number, which is then ``least``.
+    share = max(least - 0.5, 0) / n_reduced
+    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=1.0, numPartitions=partitions).fit(reduced)
+    larger = model.freqItemsets.where(F.size("items") >= 2)
+    return found.unionByName(larger.select(F.array_sort("items").alias("items"), F.size("items").alias("size"), F.col("freq").alias("n_baskets")))

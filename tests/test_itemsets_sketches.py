@@ -93,3 +93,16 @@ def test_quantile_ranks_within_bound(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, s in enumerate(sizes) if s == value]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_itemsets_are_mined_in_baskets_with_two_frequent_items_only(spark, monkeypatch):
+    from pyspark.ml.fpm import FPGrowth
+
+    mined = []
+    fit = FPGrowth.fit
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, baskets: mined.extend(sorted(r["items"]) for r in baskets.collect()) or fit(self, baskets))
+    # Made-up baskets: items 1 and 2 are in half of them, all others in one each.
+    rows = [("f/x", date(2024, 1, 1), None, [1, 2, 100 + i] if i % 4 == 0 else [1 + i % 2, 100 + i] if i % 4 < 3 else [100 + i]) for i in range(40)]
+    got = {tuple(r["items"]): r["n_baskets"] for r in itemsets.frequent_itemsets(spark.createDataFrame(rows, TX), 0.25).collect()}
+    assert got == {(1,): 20, (2,): 20, (1, 2): 10}
+    assert mined == [[1, 2]] * 10
