@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +67,23 @@ def rfm_scores(values: DataFrame) -> DataFrame:
 GROUPS, FEATURES, OWN_SHARE = 8, 64, 0.2
 
 
+#: Of each group's best items, so many are sent to all tasks. Only customers with more items need the others.
+BEST = 1000
+
+
+def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each customer's units by place into a vector of length 1."""
+    for batch in batches:
+        units = batch.column(1)
+        row = np.repeat(np.arange(len(batch)), pc.list_value_length(units).to_numpy(zero_copy_only=False))
+        place, n = (x.to_numpy() for x in units.flatten().flatten())
+        vectors = np.zeros((len(batch), FEATURES))
+        vectors[row, place] = n
+        vectors /= np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+        offsets = pa.array(np.arange(len(batch) + 1) * FEATURES, pa.int32())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(vectors.ravel()))], ["customer_id", "parts"])
+
+
 def customer_groups(bought: DataFrame, groups: int = GROUPS) -> DataFrame:
     """Give each customer of ``bought(customer_id, item_id, n)`` a ``segment`` of customers who buy alike.
 
@@ -72,9 +94,8 @@ def customer_groups(bought: DataFrame, groups: int = GROUPS) -> DataFrame:
 
     place = F.pmod(F.xxhash64("item_id"), F.lit(FEATURES)).cast("int")
     units = bought.groupBy("customer_id", place.alias("place")).agg(F.sum("n").alias("n"))
-    by_place = units.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("place", "n"))).alias("units"), F.sum(F.col("n") * F.col("n")).alias("square"))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(FEATURES - 1)), lambda i: F.coalesce(F.try_element_at("units", i), F.lit(0)) / F.sqrt("square"))
-    vectors = by_place.select("customer_id", array_to_vector(parts).alias("features")).checkpoint()
+    by_place = units.groupBy("customer_id").agg(F.collect_list(F.struct("place", "n")).alias("units"))
+    vectors = by_place.mapInArrow(_unit_vectors, "customer_id BIGINT, parts ARRAY<DOUBLE>").select("customer_id", array_to_vector("parts").alias("features")).checkpoint()
     if vectors.isEmpty():
         return vectors.select("customer_id", F.lit(0).alias("segment"))
     model = KMeans(k=groups, seed=1, maxIter=10, predictionCol="segment").fit(vectors)
@@ -100,22 +121,33 @@ def ranked_items(bought: DataFrame, segments: DataFrame, groups: int = GROUPS) -
     return within.join(earlier, ["segment", "range"]).select("segment", (F.col("earlier") + F.col("within")).alias("place"), "item_id")
 
 
-def recommend_items(transactions: DataFrame, k: int = 10, groups: int = GROUPS) -> DataFrame:
+def recommend_items(transactions: DataFrame, k: int = 10, groups: int = GROUPS, best: int = BEST) -> DataFrame:
     """The ``k`` best items for every customer that none of the customer's baskets holds: ``customer_id, rank, item_id``.
 
     An item's score mixes its share of all units with its share among customers
     who buy alike. Of a customer's best b + k items, at most the b bought ones
     drop out, so no more are looked at, and nobody goes short while items are left.
+    For most customers these are among their group's ``best`` items, which every task has at hand.
     """
     units = transactions.where("customer_id is not null").select("customer_id", F.explode("products").alias("item_id"))
     bought = units.groupBy("customer_id", "item_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     segments = customer_groups(bought, groups).checkpoint()
-    ranked = ranked_items(bought, segments, groups)
-    customers = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("b")).join(segments, "customer_id")
-    looked_at = customers.select("customer_id", "segment", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("b") + k)).alias("place"))
+    ranked = ranked_items(bought, segments, groups).checkpoint()
+    customers = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("b")).join(segments, "customer_id").checkpoint()
+
+    few, many = customers.where(F.col("b") + k <= best), customers.where(F.col("b") + k > best)
+    top = F.broadcast(ranked.where(F.col("place") <= best))
+    taken = bought.select("customer_id", "item_id").join(few, "customer_id").join(top, ["segment", "item_id"]).where(F.col("place") <= F.col("b") + k)
+    taken = taken.groupBy("customer_id").agg(F.collect_list("place").alias("taken"))
+    places = F.sequence(F.lit(1).cast("bigint"), F.coalesce(F.size("taken"), F.lit(0)).cast("bigint") + k)
+    free = F.slice(F.array_except(places, F.coalesce("taken", F.array().cast("array<bigint>"))), 1, k)
+    offered = few.join(taken, "customer_id", "left").select("customer_id", "segment", F.posexplode(free).alias("rank", "place"))
+    for_few = offered.join(top, ["segment", "place"]).select("customer_id", (F.col("rank") + 1).alias("rank"), "item_id")
+
+    looked_at = many.select("customer_id", "segment", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("b") + k)).alias("place"))
     new = looked_at.join(ranked, ["segment", "place"]).join(bought.select("customer_id", "item_id"), ["customer_id", "item_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
-    return new.withColumn("rank", rank).where(F.col("rank") <= k).select("customer_id", "rank", "item_id")
+    return for_few.unionByName(new.withColumn("rank", rank).where(F.col("rank") <= k).select("customer_id", "rank", "item_id"))
 
 
 def customer_retention(transactions: DataFrame) -> DataFrame:

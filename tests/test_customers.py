@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from salestally.operators import customers, sketches
 
 BASKETS = "customer_id BIGINT, sale_date DATE, products ARRAY<BIGINT>"
@@ -53,6 +55,14 @@ def test_recommendations_are_new_items_and_nobody_goes_short(spark):
     assert own > 0.6 * 2000
 
 
+def test_recommendations_do_not_depend_on_how_many_items_are_at_hand(spark, monkeypatch):
+    monkeypatch.setattr(customers, "customer_groups", lambda bought, groups: bought.select("customer_id", F.lit(0).alias("segment")).distinct())
+    baskets = spark.createDataFrame(made_up_shoppers(), BASKETS)
+    all_at_hand, some, none = ({tuple(r) for r in customers.recommend_items(baskets, groups=1, best=best).collect()} for best in (1000, 17, 0))
+    assert all_at_hand == some == none
+    assert len(none) == 200 * 10 + 3
+
+
 def test_active_customers_from_daily_summaries(spark, scratch):
     rng = random.Random(2)
     first = date(2023, 12, 20)
