@@ -53,9 +53,11 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path
     take one copy per batch, so nothing written earlier is deleted.
     """
     attempt = uuid.uuid4().hex
-    batch = batch.persist()
+    # Kept while the batch is applied, so its lines are read once; only rejected ones are needed as text.
+    read = baskets.classify(spark, batch)
+    text = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in ("source_file", "value")]
+    classified = read.select(*text, "sale_date", "products", "reason").persist()
     try:
-        classified = baskets.classify(spark, batch).persist()
         (
             baskets.rejected(classified)
             .select(
@@ -82,9 +84,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path
         )
         # Only now is the attempt complete; readers of the quarantine use no other.
         spark.createDataFrame([(batch_id, attempt)], _ATTEMPTS).coalesce(1).write.mode("append").parquet(f"{state_dir}/attempts")
-        classified.unpersist()
     finally:
-        batch.unpersist()
+        classified.unpersist()
     if not path_exists(spark, f"{state_dir}/ledger"):
         return
     ledger = ledger_counts(spark, state_dir)

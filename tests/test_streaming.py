@@ -122,3 +122,14 @@ def test_quota_state_is_shared_by_many_clients(spark, scratch):
     assert {r["request_id"]: r["allowed"] for r in got} == {i: i % 2 == 0 for i in range(3000)}
     kept = [spark.read.format("statestore").option("operatorId", i).load(ckpt).count() for i in (0, 1)]
     assert min(kept) <= quota.GROUPS
+
+
+def test_a_batch_is_kept_once_and_without_the_text_of_accepted_lines(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([r for d in deliveries() for r in d], LINES)
+    path, kept, persist = f"{scratch}/store", [], type(lines).persist
+    store.write_store(start_store(spark), path)
+    monkeypatch.setattr(type(lines), "persist", lambda self, *level: kept.append(self.collect()) or persist(self, *level))
+    loader.apply_batch(spark, lines, 0, path, f"{scratch}/state")
+    assert len(kept) == 1
+    assert sorted(r["value"] or "" for r in kept[0]) == ["", "", "", "", '{"products":[1]}', "{bad"]
+    assert spark_rows(store.read_store(spark, path)) == batch_result(spark, scratch)
