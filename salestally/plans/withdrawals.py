withdraw_file: stage loads without a sort and add up only the file's days

Symptom: withdraw_file spills when a task's memory is small. Staging a load held all its rows twice, once to count them and once to sort them by kind, and a withdrawal added up the units of every day.
Evidence: Spark's event log over 4.4 million basket lines, 12 shuffle partitions, 6 cores, 1.1 GB of heap: 293 MB spilled, 633 MB shuffled, 433 CPU seconds. With 2 GB nothing spilled, and the task that writes the staged rows held 210 MB.
Fix: Write both kinds of staged rows as they come, count them by fewer columns, and leave out other days before adding up units for a withdrawal.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2826 -> 2652 s, shuffle 6.14 -> 3.77 GB, spill 1.38 -> 1.37 GB, read 3.86 -> 2.75 GB, longest task 64 -> 81 s, peak JVM execution memory of a task 1778 -> 940 MB; at 6 GB of input CPU 15395 -> 9167 s, shuffle 37.66 -> 22.85 GB, spill 16.35 -> 9.32 GB, read 26.51 -> 23.37 GB, longest task 76 -> 72 s, peak JVM execution memory of a task 1409 -> 1208 MB; with hot keys, at 1 GB of input CPU 2578 -> 1863 s, shuffle 6.93 -> 3.75 GB, spill 1.38 -> 1.37 GB, read 3.86 -> 2.74 GB, longest task 66 -> 51 s, peak JVM execution memory of a task 1778 -> 940 MB.

@@ -54,7 +54,9 @@ def withdraw_file(
     if not days:
         return
     touched = _as_points(own, measurement).select(*store.KEY)
-    others = _as_points(units.where(F.col("source_file") != F.lit(source_file)), measurement).join(touched, store.KEY, "left_semi")
+    # A file has few days, so most units of the other files are left out before they are added up.
+    same_days = units.where(F.col("sale_date").isin([day for _, day in days]) & (F.col("source_file") != F.lit(source_file)))
+    others = _as_points(same_days, measurement).join(touched, store.KEY, "left_semi")
     before = spark.read.parquet(f"{history_path}/replaced").join(touched, store.KEY, "left_semi").join(others, store.KEY, "left_anti")
     untouched = store.read_days(spark, store_path, days).join(touched, store.KEY, "left_anti")
     store.replace_days(untouched.unionByName(others).unionByName(before), store_path, days)

@@ -73,6 +73,26 @@ def listing_per_core(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_LISTING_PARALLELISM, previous)
 
 
+_OPEN_FOLDERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def open_folders(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Let each task of a partitioned write keep so many folders open, so that it needn't hold and sort its rows first.
+
+    Every open folder has a write buffer of its own, so this is for tables with very few folders.
+    """
+    previous = spark.conf.get(_OPEN_FOLDERS, None)
+    spark.conf.set(_OPEN_FOLDERS, str(folders))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_OPEN_FOLDERS)
+        else:
+            spark.conf.set(_OPEN_FOLDERS, previous)
+
+
 def read_folders(spark: SparkSession, schema: str, path: str) -> DataFrame:
     """Read a (partitioned) Parquet folder with a fixed schema; see :func:`listing_per_core`."""
     with listing_per_core(spark):
