load_daily_sales_stream: read the ledger once for each batch

Symptom: load_daily_sales_stream read the ledger again to find the dates of a batch, and twice more to replace their points.
Evidence: Spark's event log over 442,000 basket lines, 12 shuffle partitions, 6 cores, single runs: 4.46 million rows read in 165 stages, 41.4 MB shuffled, 74 CPU seconds.
Fix: Take the dates from the parsed lines, which are kept while the batch is applied. With the merge in one shuffle, the ledger is then scanned once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2989 -> 2313 s, shuffle 4.31 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 9.04 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 14196 -> 10556 s, shuffle 29.37 -> 21.16 GB, spill 0.29 -> 0.15 GB, read 39.19 -> 55.09 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 1913 -> 2282 MB; with hot keys, at 1 GB of input CPU 2892 -> 2103 s, shuffle 4.31 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 9.04 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salestally.operators import baskets
-from salestally.plans.loads import QUARANTINE_COLUMNS, path_exists
+from salestally.plans.loads import QUARANTINE_COLUMNS
 from salestally.schemas import BASKET_LINES
 from salestally.sources import store
 from salestally.sources.files import files_limit, stream_basket_files
@@ -82,23 +82,18 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path
             .partitionBy("batch_id")
             .parquet(f"{state_dir}/ledger")
         )
+        # The dates this batch touches, at most one per calendar day. A line without products adds no units.
+        dated = baskets.accepted(classified).where(F.size("products") > 0)
+        touched = [r["sale_date"] for r in dated.select("sale_date").distinct().collect()]
         # Only now is the attempt complete; readers of the quarantine use no other.
         spark.createDataFrame([(batch_id, attempt)], _ATTEMPTS).coalesce(1).write.mode("append").parquet(f"{state_dir}/attempts")
     finally:
         classified.unpersist()
-    if not path_exists(spark, f"{state_dir}/ledger"):
-        return
-    ledger = ledger_counts(spark, state_dir)
-    # The dates this batch touched, from its own ledger folder; at most one
-    # per calendar day.
-    touched = [
-        r["sale_date"]
-        for r in ledger.where(F.col("batch_id") == F.lit(batch_id)).select("sale_date").distinct().collect()
-    ]
     if not touched:
         return
     totals = (
-        ledger.where(F.col("sale_date").isin(touched))
+        ledger_counts(spark, state_dir)
+        .where(F.col("sale_date").isin(touched))
         .groupBy("sale_date", "item_id")
         .agg(F.sum("quantity").cast("bigint").alias("quantity"))
     )

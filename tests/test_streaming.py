@@ -1,6 +1,6 @@
 """Streaming jobs: same result as the batch jobs, including after a failure and restart."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -133,3 +133,20 @@ def test_a_batch_is_kept_once_and_without_the_text_of_accepted_lines(spark, scra
     assert len(kept) == 1
     assert sorted(r["value"] or "" for r in kept[0]) == ["", "", "", "", '{"products":[1]}', "{bad"]
     assert spark_rows(store.read_store(spark, path)) == batch_result(spark, scratch)
+
+
+def test_a_batch_reads_the_ledger_once(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([*deliveries()[0], ("n/20190317_transactions.json", '{"products":[]}', utc(2019, 3, 18, 4))], LINES)
+    path, reads, merged = f"{scratch}/store", [], []
+    store.write_store(start_store(spark), path)
+    read, merge = loader.read_folders, store.merge_into_store
+    monkeypatch.setattr(loader, "read_folders", lambda spark_, schema, folder: reads.append(folder) or read(spark_, schema, folder))
+    monkeypatch.setattr(store, "merge_into_store", lambda *args: merged.append((args[2], args[3])) or merge(*args))
+    loader.apply_batch(spark, lines, 0, path, f"{scratch}/state")
+    ((points, days),) = merged
+    assert reads == [f"{scratch}/state/ledger"] and days == [("sales_api", date(2019, 3, 14))]
+    plan = store.upsert_points(start_store(spark), points)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    # Made-up lines without any units leave the store as it is.
+    loader.apply_batch(spark, lines.where("value like '%[]%'"), 1, path, f"{scratch}/state")
+    assert len(merged) == 1
